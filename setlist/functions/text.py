@@ -91,3 +91,17 @@ def normalize_title_text(s: str | None) -> str | None:
 def normalize_title(titles: pd.Series) -> pd.Series:
     """Vectorised :func:`normalize_title_text` over an Arrow batch."""
     return titles.map(normalize_title_text, na_action="ignore")
+
+
+def song_key(title: Column) -> Column:
+    """A key naming the song behind a title, for finding differently written variants.
+
+    Drops bracketed tags and credits, a `` - suffix`` and trailing
+    ``feat.``/``ft.`` credits, then applies :func:`normalize_title` and turns
+    punctuation and symbols into single spaces.
+    """
+    t = F.regexp_replace(title, r"[(\[][^)\]]*[)\]]", " ")
+    t = F.regexp_replace(t, r"\s[-–—~]\s.*$", " ")
+    t = F.regexp_replace(t, r"(?i)(^|\s)(feat|ft)\.?\s.*$", " ")
+    t = F.regexp_replace(normalize_title(t), r"[\p{P}\p{S}\s]+", " ")
+    return F.trim(t)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from setlist import workspace
 from setlist.jobs import inputs
 from setlist.plans import analyses as A
+from setlist.plans import sketches
 
 BASELINE_ARTIST = "Midnight Compilation House"
 
@@ -156,3 +157,18 @@ def popularity_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def popularity_decay_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-artist decay rate and half-life of popularity with age."""
     return A.popularity_decay_fit(_clean(spark, tables_dir))
+
+
+def approx_distinct_tracks_by_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct track ids fetched per artist crawl (HyperLogLog)."""
+    return sketches.approx_distinct_tracks_by_artist(inputs.track_details_flat(spark, tables_dir, drop_repeats=False))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of track length per artist."""
+    return sketches.approx_duration_quantiles(inputs.raw_catalog(spark, tables_dir))
+
+
+def approx_title_heavy_hitters(spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0002) -> DataFrame:
+    """Frequent raw-catalog titles with bounded-error counts (Misra-Gries)."""
+    return sketches.approx_title_heavy_hitters(inputs.raw_catalog(spark, tables_dir), support, error)

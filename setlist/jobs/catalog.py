@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlist import workspace
+from setlist import schemas, workspace
 from setlist.functions import dates, metrics
-from setlist.jobs import inputs
-from setlist.operators import filters
-from setlist.plans import catalog, cleaning
-from setlist.sources import responses
+from setlist.jobs import inputs, refresh
+from setlist.operators import filters, ranking
+from setlist.plans import analyses, catalog, cleaning
+from setlist.sources import csv, responses
 
 log = logging.getLogger(__name__)
 
@@ -178,3 +178,24 @@ def duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_per_artist_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most popular non-variant row per artist and title."""
     return cleaning.best_per_artist_title(inputs.raw_catalog(spark, tables_dir))
+
+
+def export_clean_catalog_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the clean catalog as CSV (header, byte-order mark, most popular first); return it read back.
+
+    ``row_no`` numbers the rows read back in file order: part files by name,
+    rows by their position in the file.
+    """
+    out = path or f"{workspace.job_dir(spark, 'clean_catalog_csv')}/csv"
+    clean = inputs.clean_catalog(spark, tables_dir)
+    csv.write_csv(clean.orderBy(*analyses.popularity_desc_title()), out)
+    back = csv.read_csv(spark, out, schemas.TRACKS).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_pos")
+    )
+    numbered = ranking.number_in_order(back.orderBy("_file", "_pos"), "row_no", 0)
+    return numbered.select("row_no", *schemas.CLEAN_COLUMNS)
+
+
+def incremental_catalog_refresh(spark: SparkSession, tables_dir: str, cutoff: str = refresh.DEFAULT_CUTOFF) -> DataFrame:
+    """Build the raw catalog from responses before ``cutoff``, stop, resume with the rest."""
+    return refresh.incremental_catalog_refresh(spark, tables_dir, cutoff)
