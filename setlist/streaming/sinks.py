@@ -65,15 +65,18 @@ class KeyedTable:
         return spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in committed_versions(spark, self.root) if v < batch_id]
+        """Replace the keys present in ``batch`` with the batch's rows (marker rows only clear)."""
         updates = batch.persist()
-        keys = updates.select(*self.replace_keys).distinct()
         rows = updates.filter(~F.col(self.drop_col)) if self.drop_col else updates
-        rows = rows.select(*[f.name for f in self.schema.fields])
+        self.replace(rows, updates.select(*self.replace_keys).distinct(), batch_id)
+        updates.unpersist()
+
+    def replace(self, rows: DataFrame, keys: DataFrame, batch_id: int) -> None:
+        """Write version ``batch_id``: the previous version without ``keys``, plus ``rows``."""
+        spark = rows.sparkSession
+        earlier = [v for v in committed_versions(spark, self.root) if v < batch_id]
+        out = rows.select(*[f.name for f in self.schema.fields])
         if earlier:
             previous = spark.read.schema(self.schema).parquet(self._version_path(earlier[-1]))
-            kept = previous.join(keys, self.replace_keys, "left_anti")
-            rows = kept.unionByName(rows)
-        rows.write.mode("overwrite").parquet(self._version_path(batch_id))
-        updates.unpersist()
+            out = previous.join(keys, self.replace_keys, "left_anti").unionByName(out)
+        out.write.mode("overwrite").parquet(self._version_path(batch_id))

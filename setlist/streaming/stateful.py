@@ -1,9 +1,10 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""Per-key state function for ``applyInPandasWithState``: crawl sessions per artist.
 
-Both functions keep a small, bounded state per key and, on every call,
-re-emit the key's complete current result with a marker row, so the sink can
-replace the key's rows.  The result after any sequence of micro-batches (or
-restarts from the checkpoint) equals the batch computation over all rows seen.
+The state of an artist is its list of sessions (start, end, responses), not
+its rows.  Every call re-emits the artist's complete session list after a
+marker row, so the sink replaces the artist's rows; the result after any
+sequence of micro-batches (or restarts from the checkpoint) equals the batch
+computation over all rows seen.
 """
 
 from __future__ import annotations
@@ -15,29 +16,6 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-# --- popularity changes per track ------------------------------------------------------
-
-CHANGE_STATE = T.StructType(
-    [
-        T.StructField("ts", T.ArrayType(T.LongType())),
-        T.StructField("batch", T.ArrayType(T.LongType())),
-        T.StructField("pop", T.ArrayType(T.LongType())),
-    ]
-)
-
-CHANGE_OUTPUT = T.StructType(
-    [
-        T.StructField("track_id", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("prev_fetched_at", T.TimestampType()),
-        T.StructField("popularity", T.LongType()),
-        T.StructField("prev_popularity", T.LongType()),
-        T.StructField("delta", T.LongType()),
-        T.StructField("clear", T.BooleanType()),
-    ]
-)
-
-
 def _micros(ts: pd.Series) -> np.ndarray:
     return pd.to_datetime(ts, utc=True).astype("int64").to_numpy() // 1000
 
@@ -46,46 +24,6 @@ def _stamp(us: np.ndarray) -> pd.Series:
     return pd.to_datetime(pd.Series(us, dtype="int64"), unit="us")
 
 
-def popularity_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a track's observations (one per batch number) and emit its popularity changes.
-
-    A track is fetched a handful of times, so its observation list is small.
-    Observations are ordered by fetch time, then batch number; each adjacent
-    pair with different popularity is one change.
-    """
-    (track_id,) = key
-    if state.exists:
-        ts, batch, pop = state.get
-        seen = pd.DataFrame({"ts": list(ts), "batch": list(batch), "pop": list(pop)})
-    else:
-        seen = pd.DataFrame({"ts": [], "batch": [], "pop": []}, dtype="int64")
-    new = [pd.DataFrame({"ts": _micros(b["fetched_at"]), "batch": b["batch_no"], "pop": b["popularity"]}) for b in batches]
-    obs = pd.concat([seen, *new], ignore_index=True).astype("int64")
-    obs = obs.drop_duplicates(subset=["batch"], keep="first").sort_values(["ts", "batch"], kind="stable")
-    state.update((obs["ts"].tolist(), obs["batch"].tolist(), obs["pop"].tolist()))
-
-    prev = obs.shift(1)
-    changed = obs.iloc[1:][obs["pop"].iloc[1:].to_numpy() != prev["pop"].iloc[1:].to_numpy()]
-    prev_changed = prev.loc[changed.index]
-    out = pd.DataFrame(
-        {
-            "track_id": track_id,
-            "fetched_at": _stamp(changed["ts"].to_numpy()),
-            "prev_fetched_at": _stamp(prev_changed["ts"].astype("int64").to_numpy()),
-            "popularity": changed["pop"].to_numpy(),
-            "prev_popularity": prev_changed["pop"].astype("int64").to_numpy(),
-            "delta": changed["pop"].to_numpy() - prev_changed["pop"].astype("int64").to_numpy(),
-            "clear": False,
-        }
-    )
-    marker = pd.DataFrame(
-        {"track_id": [track_id], "fetched_at": pd.Series([pd.NaT], dtype="datetime64[ns]"),
-         "prev_fetched_at": pd.Series([pd.NaT], dtype="datetime64[ns]"), "popularity": [None],
-         "prev_popularity": [None], "delta": [None], "clear": [True]}
-    )
-    yield pd.concat([marker, out], ignore_index=True)
-
-
 # --- crawl sessions per artist ----------------------------------------------------------
 
 SESSION_STATE = T.StructType(
