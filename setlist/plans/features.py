@@ -196,7 +196,8 @@ def track_feature_clusters(standardized: DataFrame, k: int = 4, seed: int = 7) -
 
 def cluster_summary(clusters: DataFrame, clean: DataFrame, by: Sequence[str] = ("cluster",)) -> DataFrame:
     """Size, mean z features and number of artists per cluster."""
-    joined = clusters.join(clean.select("track_name", "artist"), "track_name")
+    labels = clean.select(F.col("track_name").alias("_title"), "artist")
+    joined = clusters.join(labels, clusters["track_name"].eqNullSafe(labels["_title"]))
     return joined.groupBy(*by).agg(
         F.count(F.lit(1)).alias("tracks"),
         F.count_distinct("artist").alias("artists"),
