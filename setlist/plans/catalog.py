@@ -69,24 +69,26 @@ def valid_track_entries(album_track_pages: DataFrame, drop_repeats: bool = False
     return filters.filter_valid_track_id(entries)
 
 
-def join_album_tracks(kept_albums: DataFrame, entries: DataFrame) -> DataFrame:
+def join_album_tracks(kept_albums: DataFrame, entries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Expand each kept album to the valid track ids on its pages (fetched under any artist).
 
     The result is a set: pages fetched twice, or under two artists, add nothing.
-    Entries are reduced to distinct ``(album_id, track_pos, track_id)`` before the
-    join, so duplicates are removed map-side instead of multiplying the join.
+    Entries (the largest input) are shuffled once, by ``album_id``: the
+    duplicate removal and the join both reuse that partitioning.
     """
-    ids = entries.select("album_id", "track_pos", "track_id").distinct()
-    albums = kept_albums.select("artist_id", "roster_pos", "album_id", "album_pos")
+    ids = entries.select("album_id", "track_pos", "track_id").repartition("album_id").dropDuplicates(
+        ["album_id", "track_pos", "track_id"]
+    )
+    albums = kept_albums.select("artist_id", "roster_pos", "album_id", "album_pos", *carry)
     return albums.join(ids, "album_id").select(
-        "artist_id", "roster_pos", "album_id", "album_pos", "track_pos", "track_id"
+        "artist_id", "roster_pos", "album_id", "album_pos", "track_pos", "track_id", *carry
     )
 
 
-def dedup_artist_track_ids(album_tracks: DataFrame) -> DataFrame:
+def dedup_artist_track_ids(album_tracks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each artist's distinct track ids at their first-seen position across its albums."""
     first = keep_first(album_tracks, ["artist_id", "track_id"], asc("album_pos", "track_pos", "album_id"))
-    return first.select("artist_id", "roster_pos", "track_id", "album_id", "album_pos", "track_pos")
+    return first.select("artist_id", "roster_pos", "track_id", "album_id", "album_pos", "track_pos", *carry)
 
 
 DETAIL_COLUMNS = [
@@ -105,18 +107,18 @@ def track_detail_lookup(details: DataFrame) -> DataFrame:
     return first.select(*DETAIL_COLUMNS)
 
 
-def join_track_details(track_ids: DataFrame, lookup: DataFrame) -> DataFrame:
+def join_track_details(track_ids: DataFrame, lookup: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Attach the detail record to each artist's track id; ids without details drop out."""
     detail = lookup.select(
         "track_id", "track_name", "popularity", "duration_ms", "explicit", "disc_number",
         "track_number", "isrc", F.col("album_id").alias("detail_album_id"), "album_name",
         "album_type", "release_date",
     )
-    ids = track_ids.select("artist_id", "roster_pos", "track_id", "album_pos", "track_pos")
+    ids = track_ids.select("artist_id", "roster_pos", "track_id", "album_pos", "track_pos", *carry)
     return ids.join(detail, "track_id").select(
         "artist_id", "roster_pos", "track_id", "album_pos", "track_pos", "track_name", "popularity",
         "duration_ms", "explicit", "disc_number", "track_number", "isrc", "detail_album_id",
-        "album_name", "album_type", "release_date",
+        "album_name", "album_type", "release_date", *carry,
     )
 
 
@@ -154,16 +156,21 @@ def build_raw_catalog(
     Exact repeated responses need no separate pass: every keep-first step is
     idempotent under copies.
     """
-    albums = dedup_albums(scoped_albums(roster, album_pages, groups, market, start, end))
-    pairs = join_album_tracks(albums, valid_track_entries(album_track_pages))
-    track_ids = dedup_artist_track_ids(pairs)
+    # Listed albums are partitioned by album id once: the first-listing dedup and
+    # the join with track entries both reuse it.
+    albums = dedup_albums(scoped_albums(roster, album_pages, groups, market, start, end).repartition("album_id"))
+    # The roster label rides along from the roster join, so no second join is needed.
+    label = ["artist"]
+    # One shuffle by track id serves the per-artist dedup, the detail join and
+    # the owner choice: each needs clustering by a superset of track_id.
+    pairs = join_album_tracks(albums, valid_track_entries(album_track_pages), label).repartition("track_id")
+    track_ids = dedup_artist_track_ids(pairs, label)
     lookup = track_detail_lookup(responses.scan_track_details(track_details, drop_repeats=False))
-    detailed = join_track_details(track_ids, lookup).filter(dates.in_year_range("release_date", start, end))
+    detailed = join_track_details(track_ids, lookup, label).filter(dates.in_year_range("release_date", start, end))
     owned = keep_first(detailed, ["track_id"], asc("roster_pos", "album_pos", "track_pos"))
-    labels = roster.select("artist_id", "artist")
     year = dates.release_year("release_date")
     age = metrics.song_age_years(year, as_of_year)
-    out = owned.join(labels, "artist_id").select(
+    out = owned.select(
         "artist",
         "artist_id",
         F.col("detail_album_id").alias("album_id"),

@@ -26,13 +26,16 @@ def brute_components(artists, albums_by_artist):
     return comp
 
 
+def item(album_id):
+    return (album_id, "n", "2020", "album", "album", 10)
+
+
 def test_components_match_brute_force(spark):
     # Made-up roster and listings: a chain a-b-c through two albums, d alone, and an outside artist z.
     roster = spark.createDataFrame(
         [("a", "A", 3), ("b", "B", 1), ("c", "C", 2), ("d", "D", 0), ("e", "E", 4)], schemas.ROSTER
     )
     t = dt.datetime(2025, 5, 1)
-    item = lambda i: (i, "n", "2020", "album", "album", 10)
     pages = spark.createDataFrame(
         [
             ("a", "KR", 0, t, [item("x1")]),
