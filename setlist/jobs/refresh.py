@@ -21,10 +21,13 @@ RESPONSES = ("album_pages", "album_track_pages", "track_details")
 _MARK_SCHEMA = "high_water timestamp"
 
 
-def _save(spark: SparkSession, root: str, version: int, state: inc.CatalogState, catalog: DataFrame, high_water) -> DataFrame:
+def _save_state(base: str, state: inc.CatalogState) -> inc.CatalogState:
+    """Write the state tables under ``base`` and return them read back, so later steps reuse them."""
+    return inc.CatalogState(*[workspace.write_table(df, f"{base}/{name}") for name, df in state.tables().items()])
+
+
+def _save(spark: SparkSession, root: str, version: int, catalog: DataFrame, high_water) -> DataFrame:
     base = f"{root}/v={version}"
-    for name, df in state.tables().items():
-        df.write.mode("overwrite").parquet(f"{base}/state/{name}")
     saved = workspace.write_table(catalog, f"{base}/catalog")
     spark.createDataFrame([(high_water,)], _MARK_SCHEMA).write.mode("overwrite").parquet(f"{base}/mark")
     spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{base}/_committed")
@@ -47,10 +50,10 @@ def first_build(spark: SparkSession, tables_dir: str, root: str, cutoff: str = D
     """Build state and catalog from responses fetched before ``cutoff``; persist and stop."""
     roster = inputs.table(spark, tables_dir, "roster")
     parts = [inc.before(inputs.table(spark, tables_dir, t), cutoff) for t in RESPONSES]
-    state = inc.reduce_responses(roster, *parts)
+    state = _save_state(f"{root}/v=0/state", inc.reduce_responses(roster, *parts))
     catalog = inc.catalog_from_state(state, roster)
     high_water = spark.sql(f"SELECT to_timestamp('{cutoff}') - INTERVAL 1 MICROSECOND").first()[0]
-    return _save(spark, root, 0, state, catalog, high_water)
+    return _save(spark, root, 0, catalog, high_water)
 
 
 def resume(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
@@ -65,12 +68,13 @@ def resume(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     )
     if latest is None:
         return old_catalog
-    new_state = inc.reduce_responses(roster, *newer)
-    merged = inc.merge_state(old_state, new_state)
-    affected = inc.affected_tracks(merged, new_state)
+    base = f"{root}/v={version + 1}"
+    new_state = _save_state(f"{base}/new", inc.reduce_responses(roster, *newer))
+    merged = _save_state(f"{base}/state", inc.merge_state(old_state, new_state))
+    affected = workspace.write_table(inc.affected_tracks(merged, new_state), f"{base}/affected")
     recomputed = inc.catalog_from_state(merged, roster, only_tracks=affected)
     catalog = inc.upsert_catalog(old_catalog, recomputed, affected)
-    return _save(spark, root, version + 1, merged, catalog, latest)
+    return _save(spark, root, version + 1, catalog, latest)
 
 
 def incremental_catalog_refresh(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -37,13 +37,24 @@ def log_features(clean: DataFrame) -> DataFrame:
     )
 
 
+_LOG_COLUMNS = ("f_popularity", "f_minutes", "f_staying")
+
+
 def log_standardize(clean: DataFrame) -> DataFrame:
-    """Z-scores of the log features; means and sample deviations are scalar subqueries."""
+    """Z-scores of the log features.
+
+    All means and sample deviations come from one aggregation, inlined as a
+    single scalar subquery (a struct), so the input is scanned once for them.
+    """
     feats = log_features(clean)
+    moments = feats.select(
+        F.struct(
+            *[F.avg(c).alias(f"m_{c}") for c in _LOG_COLUMNS], *[F.stddev_samp(c).alias(f"s_{c}") for c in _LOG_COLUMNS]
+        )
+    ).scalar()
     out = [F.col("track_name")]
-    for src, dst in zip(("f_popularity", "f_minutes", "f_staying"), Z_COLUMNS):
-        mean = feats.select(F.avg(src)).scalar()
-        sd = feats.select(F.stddev_samp(src)).scalar()
+    for src, dst in zip(_LOG_COLUMNS, Z_COLUMNS):
+        mean, sd = moments[f"m_{src}"], moments[f"s_{src}"]
         out.append(F.when(sd > 0, (F.col(src) - mean) / sd).alias(dst))
     return feats.select(*out)
 
