@@ -28,6 +28,11 @@ def release_trend_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.release_trend_quarterly(_clean(spark, tables_dir))
 
 
+def artist_release_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks per artist and calendar month of release, with each month's share."""
+    return A.artist_release_calendar(_clean(spark, tables_dir))
+
+
 def duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean minutes per release year and the change from the previous year with data."""
     return A.duration_trend(_clean(spark, tables_dir))

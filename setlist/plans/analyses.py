@@ -38,18 +38,33 @@ def popularity_desc_title() -> list[Column]:
 
 # --- trends ---------------------------------------------------------------------
 
-def release_trend_yearly(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("release_year").agg(
+def release_trend_yearly(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Tracks and distinct artists per release year (and optional extra groups)."""
+    return clean.groupBy("release_year", *by).agg(
         F.count(F.lit(1)).alias("tracks"), F.count_distinct("artist").alias("artists")
     )
 
 
-def release_trend_quarterly(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("release_year", dates.quarter("release_date").alias("quarter")).agg(
+def release_trend_quarterly(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Tracks per release year and quarter; dates without a usable month have a null quarter."""
+    return clean.groupBy("release_year", dates.quarter("release_date").alias("quarter"), *by).agg(
         F.count(F.lit(1)).alias("tracks")
     )
 
 
+def artist_release_calendar(clean: DataFrame) -> DataFrame:
+    """Tracks per artist and calendar month of release, from dates with a valid month.
+
+    Shows release seasons: months are pooled across years, and each cell's
+    share is of the artist's tracks that have a month.
+    """
+    dated = clean.select("artist", dates.release_month("release_date").alias("month")).filter(
+        F.col("month").isNotNull()
+    )
+    cells = dated.groupBy("artist", "month").agg(F.count(F.lit(1)).alias("tracks"))
+    return cells.withColumn("share", _share(F.col("tracks"), F.sum("tracks").over(Window.partitionBy("artist"))))
+
+
 def duration_trend(clean: DataFrame) -> DataFrame:
     """Mean minutes per year and its change from the nearest earlier year with a mean.
 

@@ -117,3 +117,15 @@ def test_song_key_drops_tags_and_credits(spark):
     titles = ["Dynamite", "Dynamite (feat. X)", "DYNAMITE - Remix", "Dynamite [Japanese Ver.]", "dynamite!"]
     df = spark.createDataFrame([(t,) for t in titles], "t string")
     assert {r.k for r in df.select(text.song_key(F.col("t")).alias("k")).collect()} == {"dynamite"}
+
+
+def test_coerce_types_flags_bad_text(spark):
+    from pyspark.sql import types as T
+
+    from setlist.operators.coerce import coerce_types
+
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("b", T.BooleanType()),
+                           T.StructField("x", T.DoubleType())])
+    df = spark.createDataFrame([("12", "True", "1.5"), ("1x", "maybe", None), (None, "false", "nan?")], "n string, b string, x string")
+    got = [tuple(r) for r in coerce_types(df, schema).collect()]
+    assert got == [(12, True, 1.5, []), (None, None, None, ["n", "b"]), (None, False, None, ["x"])]
