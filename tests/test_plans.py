@@ -24,10 +24,20 @@ def test_catalog_build_has_no_python_and_pushes_filters(spark, data_root):
     assert "Exchange" in plan
 
 
-def test_title_dedup_limits_each_task_before_the_shuffle(spark, data_root):
+def limits(plan: str) -> list[str]:
+    """The argument lines of every WindowGroupLimit node in a formatted plan."""
+    blocks = [b for b in plan.split("\n\n") if b.startswith("(") and "WindowGroupLimit" in b.splitlines()[0]]
+    return [line for b in blocks for line in b.splitlines() if line.startswith("Arguments:")]
+
+
+def test_hot_keys_are_limited_in_each_task_before_the_shuffle(spark, data_root):
     plan = plan_of(inputs.clean_catalog(spark, scale_dir("sf0.001")))
-    head = plan.split("\n\n")[0]
-    assert head.count("WindowGroupLimit") >= 2 * 4  # partial and final for each keep-first step
+    args = limits(plan)
+    # The title dedup (common titles and the null title are hot keys) and the
+    # detail lookup (retried batches repeat ids) keep one row per key and task
+    # before their exchange.
+    assert any(a.startswith("Arguments: [track_name#") and a.endswith("Partial") for a in args)
+    assert any(a.startswith("Arguments: [track_id#") and a.endswith("Partial") for a in args)
     assert not any(node in plan for node in PYTHON_NODES)
 
 
