@@ -65,20 +65,26 @@ def artist_release_calendar(clean: DataFrame) -> DataFrame:
     return cells.withColumn("share", _share(F.col("tracks"), F.sum("tracks").over(Window.partitionBy("artist"))))
 
 
-def duration_trend(clean: DataFrame) -> DataFrame:
-    """Mean minutes per year and its change from the nearest earlier year with a mean.
+def duration_trend(clean: DataFrame, grain: str = "year") -> DataFrame:
+    """Mean minutes per release period and its change from the nearest earlier period with a mean.
 
-    The change is a window over the yearly aggregate: one row per year, so the
-    unpartitioned window holds at most the number of distinct years.
+    ``grain`` is ``year`` or ``quarter`` (dates without a usable month form a
+    null quarter, ordered first in their year).  The change is a window over
+    the per-period aggregate: one row per period, so the unpartitioned window
+    holds at most the number of distinct periods.
     """
-    yearly = clean.groupBy("release_year").agg(
+    periods = ["release_year"] if grain == "year" else ["release_year", dates.quarter("release_date").alias("quarter")]
+    if grain not in ("year", "quarter"):
+        raise ValueError(f"unknown grain {grain!r}")
+    per_period = clean.groupBy(*periods).agg(
         F.count(F.lit(1)).alias("tracks"),
         F.count(_minutes()).alias("timed"),
         _mean(_minutes()).alias("mean_minutes"),
     )
-    earlier = Window.orderBy("release_year").rowsBetween(Window.unboundedPreceding, -1)
+    order = [F.col("release_year")] + ([F.col("quarter").asc_nulls_first()] if grain == "quarter" else [])
+    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     prev = F.last("mean_minutes", ignorenulls=True).over(earlier)
-    return yearly.withColumn("change", F.col("mean_minutes") - prev)
+    return per_period.withColumn("change", F.col("mean_minutes") - prev)
 
 
 def album_type_mix_by_year(clean: DataFrame) -> DataFrame:

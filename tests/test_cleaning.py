@@ -76,3 +76,28 @@ def test_result_ignores_partitioning(spark, data_root):
     one = cleaning.clean_catalog(raw.repartition(1)).collect()
     many = cleaning.clean_catalog(raw.repartition(13)).collect()
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
+
+
+def test_hot_title_spread_over_many_tasks(spark):
+    # Made-up rows: one generic title holds a large share of all rows, across 16 partitions.
+    rows = [dict(artist=f"A{i % 50}", track_name="Intro", popularity=i % 97) for i in range(6000)]
+    rows += [dict(artist="B", track_name=f"Song {i}", popularity=i % 50) for i in range(3000)]
+    raw = raw_rows(spark, rows).repartition(16)
+    clean = cleaning.clean_catalog(raw)
+    intro = clean.filter(F.col("track_name") == "Intro").collect()
+    assert len(intro) == 1 and intro[0].popularity == 96
+    assert clean.count() == 3001
+
+
+def test_duration_trend_by_quarter(spark):
+    from setlist.plans import analyses
+
+    rows = [
+        dict(artist="A", track_name="a", popularity=1, release_date="2020-02-01", duration_ms=60000),
+        dict(artist="A", track_name="b", popularity=1, release_date="2020-05-01", duration_ms=120000),
+        dict(artist="A", track_name="c", popularity=1, release_date="2020", duration_ms=180000),
+        dict(artist="A", track_name="d", popularity=1, release_date="2021-11-30", release_year=2021, duration_ms=None),
+    ]
+    clean = cleaning.clean_catalog(raw_rows(spark, rows))
+    got = {(r.release_year, r.quarter): (r.mean_minutes, r.change) for r in analyses.duration_trend(clean, "quarter").collect()}
+    assert got == {(2020, None): (3.0, None), (2020, 1): (1.0, -2.0), (2020, 2): (2.0, 1.0), (2021, 4): (None, None)}
