@@ -70,11 +70,9 @@ def release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_release_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct non-null release date text of listing items and detail albums."""
     pages = inputs.table(spark, tables_dir, "album_pages")
-    listed = pages.select(F.explode("items").alias("i")).select(F.col("i.release_date").alias("release_date"))
+    listed = pages.select(F.explode("items.release_date").alias("release_date"))
     batches = inputs.table(spark, tables_dir, "track_details")
-    detailed = batches.select(F.explode("tracks").alias("t")).select(
-        F.col("t.album.release_date").alias("release_date")
-    )
+    detailed = batches.select(F.explode("tracks.album.release_date").alias("release_date"))
     return listed.union(detailed).filter(F.col("release_date").isNotNull()).distinct()
 
 

@@ -49,7 +49,9 @@ def scoped_albums(
     drop_repeats: bool = False,
 ) -> DataFrame:
     """Listed albums in scope (market, group, year) for roster artists, with roster columns."""
-    albums = responses.scan_album_pages(album_pages, drop_repeats=drop_repeats)
+    albums = responses.scan_album_pages(
+        album_pages, drop_repeats=drop_repeats, columns=["album_id", "release_date", "album_group", "album_type"]
+    )
     albums = filters.filter_year_range(filters.filter_album_scope(albums, groups, market), start, end)
     return join_artist_albums(albums, roster)
 
@@ -65,7 +67,7 @@ def dedup_albums(joined_albums: DataFrame) -> DataFrame:
 
 def valid_track_entries(album_track_pages: DataFrame, drop_repeats: bool = False) -> DataFrame:
     """Listed track entries with a usable id."""
-    entries = responses.scan_album_track_pages(album_track_pages, drop_repeats=drop_repeats)
+    entries = responses.scan_album_track_pages(album_track_pages, drop_repeats=drop_repeats, columns=["track_id"])
     return filters.filter_valid_track_id(entries)
 
 

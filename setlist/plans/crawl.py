@@ -28,7 +28,7 @@ def crawl_coverage_report(
     the roster so artists without a listing report zeros.
     """
     listed = (
-        responses.scan_album_pages(album_pages, drop_repeats=False)
+        responses.scan_album_pages(album_pages, drop_repeats=False, columns=["album_id"])
         .filter(F.col("market") == filters.DEFAULT_MARKET)
         .groupBy("artist_id")
         .agg(F.count_distinct("album_id").alias("albums_listed"))
@@ -129,7 +129,7 @@ def accepted_elements(album_pages: DataFrame, album_track_pages: DataFrame, trac
 # --- markets and completeness -------------------------------------------------------
 
 def market_availability(album_pages: DataFrame) -> DataFrame:
-    listed = responses.scan_album_pages(album_pages).filter(F.col("album_id").isNotNull())
+    listed = responses.scan_album_pages(album_pages, columns=["album_id"]).filter(F.col("album_id").isNotNull())
     out = listed.groupBy("artist_id", "album_id").agg(
         F.array_sort(F.collect_set("market")).alias("markets"), F.count(F.lit(1)).alias("listings")
     )
@@ -142,7 +142,7 @@ def album_track_completeness(
     """Declared album size versus track ids listed and detailed, per kept album."""
     kept = catalog.dedup_albums(catalog.scoped_albums(roster, album_pages)).select("album_id").distinct()
     declared = (
-        responses.scan_album_pages(album_pages, drop_repeats=False)
+        responses.scan_album_pages(album_pages, drop_repeats=False, columns=["album_id", "total_tracks"])
         .groupBy("album_id")
         .agg(F.max("total_tracks").alias("declared_tracks"))
     )
@@ -191,7 +191,7 @@ def artist_collaboration_components(roster: DataFrame, album_pages: DataFrame, m
     workspace.shared_dir(spark)
     members = roster.select("artist_id", "roster_pos")
     edges = (
-        responses.scan_album_pages(album_pages, drop_repeats=False)
+        responses.scan_album_pages(album_pages, drop_repeats=False, columns=["album_id"])
         .filter((F.col("market") == filters.DEFAULT_MARKET) & F.col("album_id").isNotNull())
         .select("artist_id", "album_id")
         .distinct()

@@ -47,43 +47,53 @@ def drop_copies(df: DataFrame, table: str) -> DataFrame:
     return df.dropDuplicates(RESPONSE_KEYS[table])
 
 
-def scan_album_pages(pages: DataFrame, drop_repeats: bool = True) -> DataFrame:
-    """One row per listed album with ``album_pos = offset + index`` in its page."""
+# Output column -> field of a listed item, for each listing table.
+ALBUM_ITEM_FIELDS = {
+    "album_id": "id", "album_name": "name", "release_date": "release_date",
+    "album_group": "album_group", "album_type": "album_type", "total_tracks": "total_tracks",
+}
+TRACK_ITEM_FIELDS = {"track_id": "id", "track_name": "name", "disc_number": "disc_number", "track_number": "track_number"}
+
+
+def _explode_items(pages: DataFrame, keys: list[str], fields: dict[str, str], pos_name: str) -> DataFrame:
+    """One row per list item with ``pos_name = offset + index`` and the chosen item fields.
+
+    Items are read as parallel arrays of only the chosen fields
+    (``items.<field>``), which lets the Parquet reader skip every other nested
+    column, for example the long title strings when only ids are needed.
+    """
+    zipped = F.arrays_zip(*[F.col(f"items.{src}").alias(out) for out, src in fields.items()])
+    exploded = pages.select(*keys, "offset", F.posexplode(zipped).alias("pos", "e"))
+    return exploded.select(
+        *keys, (F.col("offset") + F.col("pos")).alias(pos_name), *[F.col(f"e.{out}").alias(out) for out in fields]
+    )
+
+
+def _chosen(all_fields: dict[str, str], columns) -> dict[str, str]:
+    return all_fields if columns is None else {c: all_fields[c] for c in columns}
+
+
+def scan_album_pages(pages: DataFrame, drop_repeats: bool = True, columns=None) -> DataFrame:
+    """One row per listed album with ``album_pos = offset + index`` in its page.
+
+    ``columns`` limits the item fields read (default: all).
+    """
     if drop_repeats:
         pages = drop_copies(pages, "album_pages")
-    exploded = pages.select(
-        "artist_id", "market", "fetched_at", "offset", F.posexplode("items").alias("pos", "item")
-    )
-    return exploded.select(
-        "artist_id",
-        "market",
-        "fetched_at",
-        (F.col("offset") + F.col("pos")).alias("album_pos"),
-        F.col("item.id").alias("album_id"),
-        F.col("item.name").alias("album_name"),
-        F.col("item.release_date").alias("release_date"),
-        F.col("item.album_group").alias("album_group"),
-        F.col("item.album_type").alias("album_type"),
-        F.col("item.total_tracks").alias("total_tracks"),
+    return _explode_items(
+        pages, ["artist_id", "market", "fetched_at"], _chosen(ALBUM_ITEM_FIELDS, columns), "album_pos"
     )
 
 
-def scan_album_track_pages(pages: DataFrame, drop_repeats: bool = True) -> DataFrame:
-    """One row per listed track entry, ``track_pos = offset + index``; ids kept as given."""
+def scan_album_track_pages(pages: DataFrame, drop_repeats: bool = True, columns=None) -> DataFrame:
+    """One row per listed track entry, ``track_pos = offset + index``; ids kept as given.
+
+    ``columns`` limits the item fields read (default: all).
+    """
     if drop_repeats:
         pages = drop_copies(pages, "album_track_pages")
-    exploded = pages.select(
-        "artist_id", "album_id", "fetched_at", "offset", F.posexplode("items").alias("pos", "item")
-    )
-    return exploded.select(
-        "artist_id",
-        "album_id",
-        "fetched_at",
-        (F.col("offset") + F.col("pos")).alias("track_pos"),
-        F.col("item.id").alias("track_id"),
-        F.col("item.name").alias("track_name"),
-        F.col("item.disc_number").alias("disc_number"),
-        F.col("item.track_number").alias("track_number"),
+    return _explode_items(
+        pages, ["artist_id", "album_id", "fetched_at"], _chosen(TRACK_ITEM_FIELDS, columns), "track_pos"
     )
 
 
