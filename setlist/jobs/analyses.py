@@ -18,6 +18,10 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.clean_catalog(spark, tables_dir)
 
 
+def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inputs.clean_catalog_once(spark, tables_dir)
+
+
 def release_trend_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean-catalog tracks and artists per release year."""
     return A.release_trend_yearly(_clean(spark, tables_dir))
@@ -93,7 +97,7 @@ def compare_to_baseline(
     spark: SparkSession, tables_dir: str, baseline: str = BASELINE_ARTIST, artists: Sequence[str] | None = None
 ) -> DataFrame:
     """Differences of each chosen artist's profile from a baseline artist's."""
-    return A.compare_to_baseline(A.group_profile(_clean(spark, tables_dir)), baseline, artists)
+    return A.compare_to_baseline(A.group_profile(_clean_once(spark, tables_dir)), baseline, artists)
 
 
 def artist_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def activity_vs_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline numbers: tracks, artists, mean popularity and hits."""
-    return A.catalog_kpis(_clean(spark, tables_dir))
+    return A.catalog_kpis(_clean_once(spark, tables_dir))
 
 
 def duration_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,20 +132,20 @@ def album_size_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hit_tracks(spark: SparkSession, tables_dir: str, q: float = 0.9) -> DataFrame:
     """The hit threshold and the number of hits."""
-    return A.hit_tracks(_clean(spark, tables_dir), q)
+    return A.hit_tracks(_clean_once(spark, tables_dir), q)
 
 
 def hit_staying_by_segment(spark: SparkSession, tables_dir: str, q: float = 0.9) -> DataFrame:
     """Staying power of hits by artist generation and gender."""
     return A.hit_staying_by_segment(
-        _clean(spark, tables_dir), inputs.table(spark, tables_dir, "roster"),
+        _clean_once(spark, tables_dir), inputs.table(spark, tables_dir, "roster"),
         inputs.table(spark, tables_dir, "artist_attrs"), q,
     )
 
 
 def hit_profile(spark: SparkSession, tables_dir: str, q: float = 0.9) -> DataFrame:
     """Hits and other tracks compared per album type."""
-    return A.hit_profile(_clean(spark, tables_dir), q)
+    return A.hit_profile(_clean_once(spark, tables_dir), q)
 
 
 def long_lived_tracks(spark: SparkSession, tables_dir: str, min_age: int = 3, n: int = 20) -> DataFrame:
@@ -156,7 +160,7 @@ def age_popularity_regression(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def popularity_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each track's popularity relative to the age regression line."""
-    return A.popularity_residuals(_clean(spark, tables_dir))
+    return A.popularity_residuals(_clean_once(spark, tables_dir))
 
 
 def popularity_decay_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,4 +180,4 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_title_heavy_hitters(spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0002) -> DataFrame:
     """Frequent raw-catalog titles with bounded-error counts (Misra-Gries)."""
-    return sketches.approx_title_heavy_hitters(inputs.raw_catalog(spark, tables_dir), support, error)
+    return sketches.approx_title_heavy_hitters(inputs.raw_catalog_once(spark, tables_dir), support, error)

@@ -148,7 +148,7 @@ def clean_catalog(spark: SparkSession, tables_dir: str, as_of_year: int = metric
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of counts reconciling the cleaning."""
-    raw = inputs.raw_catalog(spark, tables_dir)
+    raw = inputs.raw_catalog_once(spark, tables_dir)
     return cleaning.cleaning_audit(raw, cleaning.clean_catalog(raw))
 
 

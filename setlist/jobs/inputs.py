@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from setlist import workspace
 from setlist.functions import metrics
 from setlist.plans import catalog, cleaning
 from setlist.sources import responses
@@ -31,3 +32,23 @@ def clean_catalog(spark: SparkSession, tables_dir: str, as_of_year: int = metric
 
 def track_details_flat(spark: SparkSession, tables_dir: str, drop_repeats: bool = True) -> DataFrame:
     return responses.scan_track_details(table(spark, tables_dir, "track_details"), drop_repeats=drop_repeats)
+
+
+def _once(df: DataFrame) -> DataFrame:
+    workspace.shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def raw_catalog_once(spark: SparkSession, tables_dir: str, as_of_year: int = metrics.DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """The raw catalog computed once and checkpointed to the shared folder.
+
+    For jobs that read the catalog more than once in one plan (a scalar
+    subquery plus the rows): without it each use would rebuild the catalog
+    from all responses.
+    """
+    return _once(raw_catalog(spark, tables_dir, as_of_year))
+
+
+def clean_catalog_once(spark: SparkSession, tables_dir: str, as_of_year: int = metrics.DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """The clean catalog computed once and checkpointed (see :func:`raw_catalog_once`)."""
+    return _once(clean_catalog(spark, tables_dir, as_of_year))

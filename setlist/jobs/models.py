@@ -11,7 +11,7 @@ from setlist.plans import analyses, features
 
 def log_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardised log popularity, minutes and staying index per clean track."""
-    return features.log_standardize(inputs.clean_catalog(spark, tables_dir))
+    return features.log_standardize(inputs.clean_catalog_once(spark, tables_dir))
 
 
 def _standardized_once(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,14 +28,13 @@ def pca_features(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
 def popularity_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares coefficients of popularity on track traits; the model is saved alongside."""
     path = workspace.job_dir(spark, "popularity_linear_model")
-    clean = inputs.clean_catalog(spark, tables_dir).checkpoint()
+    clean = inputs.clean_catalog_once(spark, tables_dir)
     return features.popularity_linear_model(clean, model_path=f"{path}/model")
 
 
 def hit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit predictions for every clean track from a model trained on the rest of the split."""
-    workspace.shared_dir(spark)
-    clean = inputs.clean_catalog(spark, tables_dir).checkpoint()
+    clean = inputs.clean_catalog_once(spark, tables_dir)
     path = workspace.job_dir(spark, "hit_classifier")
     return features.hit_classifier(clean, analyses.hit_threshold(clean), model_path=f"{path}/model")
 
