@@ -187,7 +187,7 @@ def export_clean_catalog_csv(spark: SparkSession, tables_dir: str, path: str | N
     out = path or f"{workspace.job_dir(spark, 'clean_catalog_csv')}/csv"
     clean = inputs.clean_catalog(spark, tables_dir)
     csv.write_csv(clean.orderBy(*analyses.popularity_desc_title()), out)
-    back = csv.read_csv(spark, out, schemas.TRACKS).select(
+    back = csv.scan_csv(spark, out, schemas.TRACKS).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_pos")
     )
     numbered = ranking.number_in_order(back.orderBy("_file", "_pos"), "row_no", 0)

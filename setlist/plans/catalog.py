@@ -124,6 +124,11 @@ def join_track_details(track_ids: DataFrame, lookup: DataFrame, carry: Sequence[
     )
 
 
+def dedup_track_id(detailed: DataFrame, order: Sequence[str] = ("roster_pos", "album_pos", "track_pos")) -> DataFrame:
+    """One row per track id across all artists: the least under ``order`` (earliest roster artist)."""
+    return keep_first(detailed, ["track_id"], asc(*order))
+
+
 def track_owner(detailed: DataFrame, start: int = filters.YEAR_START, end: int = filters.YEAR_END) -> DataFrame:
     """Owner of each in-range track: the listing artist earliest in the roster.
 
@@ -169,7 +174,7 @@ def build_raw_catalog(
     track_ids = dedup_artist_track_ids(pairs, label)
     lookup = track_detail_lookup(responses.scan_track_details(track_details, drop_repeats=False))
     detailed = join_track_details(track_ids, lookup, label).filter(dates.in_year_range("release_date", start, end))
-    owned = keep_first(detailed, ["track_id"], asc("roster_pos", "album_pos", "track_pos"))
+    owned = dedup_track_id(detailed)
     year = dates.release_year("release_date")
     age = metrics.song_age_years(year, as_of_year)
     out = owned.select(

@@ -69,7 +69,7 @@ def catalog_from_state(
     pairs = albums.join(entries, "album_id")
     track_ids = catalog.dedup_artist_track_ids(pairs)
     detailed = catalog.join_track_details(track_ids, details).filter(dates.in_year_range("release_date"))
-    owned = keep_first(detailed, ["track_id"], asc("roster_pos", "album_pos", "track_pos"))
+    owned = catalog.dedup_track_id(detailed)
     year = dates.release_year("release_date")
     age = metrics.song_age_years(year, as_of_year)
     return owned.join(roster.select("artist_id", "artist"), "artist_id").select(

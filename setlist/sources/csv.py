@@ -31,7 +31,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True, mode: str = "overwrite
     out.write.mode(mode).csv(path, header=True, encoding="UTF-8", **_COMMON)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read a CSV folder with a header using ``schema`` (the header itself is not trusted).
 
     ``multi_line`` lets quoted values hold line breaks; it reads each file in

@@ -97,7 +97,8 @@ def scan_album_track_pages(pages: DataFrame, drop_repeats: bool = True, columns=
     )
 
 
-def _flat_track(t: Column) -> list[Column]:
+def flatten_tracks(t: Column) -> list[Column]:
+    """Flat columns of a nested track object; ``isrc`` and album fields are null when their struct is."""
     return [
         t["id"].alias("track_id"),
         t["name"].alias("track_name"),
@@ -126,5 +127,5 @@ def scan_track_details(batches: DataFrame, drop_repeats: bool = True) -> DataFra
         "artist_id",
         "fetched_at",
         F.col("entry_pos").cast("bigint").alias("entry_pos"),
-        *_flat_track(F.col("t")),
+        *flatten_tracks(F.col("t")),
     )

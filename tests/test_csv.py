@@ -17,10 +17,10 @@ def test_round_trip_keeps_values(spark, scratch):
     df = spark.createDataFrame(rows, schemas.TRACKS)
     out = f"{scratch}/csv"
     csv.write_csv(df.coalesce(2), out)
-    back = csv.read_csv(spark, out, schemas.TRACKS)
+    back = csv.scan_csv(spark, out, schemas.TRACKS)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     parts = sorted(glob.glob(f"{out}/part-*.csv"))
     data = open(parts[0], "rb").read()
     assert data.startswith("\ufeffartist,album_type,".encode())
     csv.write_csv(df.limit(1), out)
-    assert csv.read_csv(spark, out, schemas.TRACKS).count() == 1
+    assert csv.scan_csv(spark, out, schemas.TRACKS).count() == 1
