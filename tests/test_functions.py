@@ -107,7 +107,7 @@ def test_collab_rule(spark, title, collab):
 
 def test_normalize_title(spark):
     # Decomposed Hangul (NFD) composes; case folds fully; white space collapses.
-    nfd = "한"  # "한" written as three jamo, made up for the test
+    nfd = unicodedata.normalize("NFD", "\uD55C")  # three jamo, made up for the test
     df = spark.createDataFrame([(nfd,), ("  Straße  Mix ",), ("A \tB",), (None,)], "t string")
     got = [r.n for r in df.select(text.normalize_title("t").alias("n")).collect()]
     assert got == ["한", "strasse mix", "a b", None]
