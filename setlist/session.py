@@ -18,6 +18,22 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for very large crawls on a cluster: many initial shuffle
+# partitions that adaptive execution coalesces to ~256 MB each, file splits of
+# 256 MB, skew splitting for partitions far above the median (a catch-all
+# artist can hold a large share of all rows), and a broadcast threshold that
+# only small dimensions (the roster) fall under.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def get_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     builder = SparkSession.builder.master(master).appName("setlist")
     for key, value in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
