@@ -52,7 +52,7 @@ def variant_pattern(keywords=VARIANT_KEYWORDS, mode: str = "regex") -> str:
         return _VARIANT_FLAGS + "|".join(keywords)
     if mode == "word":
         body = "|".join(re.escape(k) for k in keywords)
-        return f"(?iuU)(?<![\\p{{L}}\\p{{Nd}}_])(?:{body})(?![\\p{{L}}\\p{{Nd}}_])"
+        return f"(?iuU)(?<![\\p{{L}}\\p{{N}}_])(?:{body})(?![\\p{{L}}\\p{{N}}_])"
     raise ValueError(f"unknown mode {mode!r}")
 
 
@@ -69,9 +69,9 @@ def keyword_matches(title: Column | str, keyword: str) -> Column:
 
 
 # A collaborator credit: "feat." or "ft." at the start or after a character
-# that is not a letter, digit or underscore, or "(with " / "[with " followed
+# that is not a letter, number or underscore, or "(with " / "[with " followed
 # by white space.  (?U) makes \s match Unicode white space.
-COLLAB_PATTERN = r"(?iuU)(?:^|[^\p{L}\p{Nd}_])(?:feat|ft)\.|[(\[]with\s"
+COLLAB_PATTERN = r"(?iuU)(?:^|[^\p{L}\p{N}_])(?:feat|ft)\.|[(\[]with\s"
 
 
 def is_collab(title: Column | str) -> Column:
