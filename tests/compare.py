@@ -42,27 +42,38 @@ def _norm(v, places: int):
     return v
 
 
-def rows_of_spark(df, columns) -> Counter:
-    return Counter(tuple(_norm(r[c], 6) for c in columns) for r in df.select(*columns).collect())
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def rows_of_duck(con, sql: str, columns) -> Counter:
+def _sort_key(row):
+    return repr(tuple(round(v, 4) if isinstance(v, float) else v for v in row))
+
+
+def rows_of_spark(df, columns) -> list:
+    return [tuple(_norm(r[c], 12) for c in columns) for r in df.select(*columns).collect()]
+
+
+def rows_of_duck(con, sql: str, columns) -> list:
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
-    return Counter(tuple(_norm(row[i], 6) for i in idx) for row in rel.fetchall())
+    return [tuple(_norm(row[i], 12) for i in idx) for row in rel.fetchall()]
 
 
 def assert_same(df, con, sql: str, columns=None) -> int:
-    """Assert equal multisets of rows; returns the row count."""
+    """Assert equal multisets of rows (floats equal to 1e-9 relative); returns the row count."""
     columns = list(columns or df.columns)
-    got = rows_of_spark(df, columns)
-    want = rows_of_duck(con, sql, columns)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(
-            f"rows differ: spark {sum(got.values())}, duckdb {sum(want.values())}; "
-            f"only in spark {extra}; only in duckdb {missing}"
-        )
-    return sum(got.values())
+    got = sorted(rows_of_spark(df, columns), key=_sort_key)
+    want = sorted(rows_of_duck(con, sql, columns), key=_sort_key)
+    if len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want)):
+        return len(got)
+    extra = list((Counter(got) - Counter(want)).items())[:5]
+    missing = list((Counter(want) - Counter(got)).items())[:5]
+    raise AssertionError(
+        f"rows differ: spark {len(got)}, duckdb {len(want)}; only in spark {extra}; only in duckdb {missing}"
+    )
