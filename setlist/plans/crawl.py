@@ -72,8 +72,13 @@ def _missing_id(element_id: Column) -> Column:
     return element_id.isNull() | (element_id == F.lit(""))
 
 
-def _rejects(source: str, page_key: str, rows: DataFrame, list_col: str, checks: dict[str, Column]) -> DataFrame:
-    """Rejected elements of one response table: one row per (element, reason)."""
+def _rejects(
+    source: str, page_key: str, rows: DataFrame, list_col: str, checks: dict[str, Column], null_lists: bool = True
+) -> DataFrame:
+    """Rejected elements of one response table: one row per (element, reason).
+
+    With ``null_lists`` a response whose list is null is itself rejected.
+    """
     whole = rows.filter(F.col(list_col).isNull()).select(
         F.lit(source).alias("source"), "artist_id", "fetched_at", F.col(page_key).alias("page_key"),
         F.lit(None).cast("bigint").alias("position"), F.lit(None).cast("string").alias("element_id"),
@@ -90,7 +95,7 @@ def _rejects(source: str, page_key: str, rows: DataFrame, list_col: str, checks:
         F.col("position").cast("bigint").alias("position"), F.col("e.id").alias("element_id"),
         F.explode(reasons).alias("reason"),
     )
-    return whole.unionByName(per_element) if source != "track_details" else per_element
+    return whole.unionByName(per_element) if null_lists else per_element
 
 
 def quarantine_bad_responses(album_pages: DataFrame, album_track_pages: DataFrame, track_details: DataFrame) -> DataFrame:
@@ -110,6 +115,7 @@ def quarantine_bad_responses(album_pages: DataFrame, album_track_pages: DataFram
             "missing_id": e.isNotNull() & _missing_id(e["id"]),
             "bad_date": e.isNotNull() & _no_year(e["album"]["release_date"]),
         },
+        null_lists=False,
     )
     return album_rejects.unionByName(track_rejects).unionByName(detail_rejects).distinct()
 
