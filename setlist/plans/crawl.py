@@ -117,7 +117,8 @@ def quarantine_bad_responses(album_pages: DataFrame, album_track_pages: DataFram
         },
         null_lists=False,
     )
-    return album_rejects.unionByName(track_rejects).unionByName(detail_rejects).distinct()
+    rejects = album_rejects.unionByName(track_rejects).unionByName(detail_rejects).distinct()
+    return rejects.select(*REJECT_COLUMNS)
 
 
 def accepted_elements(album_pages: DataFrame, album_track_pages: DataFrame, track_details: DataFrame) -> dict[str, DataFrame]:

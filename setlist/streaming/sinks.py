@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -42,18 +41,16 @@ def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS")
 
 
 class KeyedTable:
-    """A Parquet table keyed by ``keys``, updated by whole-key replacement per micro-batch.
+    """A Parquet table keyed by ``replace_keys``, updated by whole-key replacement per micro-batch.
 
-    ``replace_keys`` are the columns whose values a batch owns outright: every
-    existing row sharing them is replaced (for example all change rows of a
-    track).  Rows whose ``drop_col`` is true only mark keys to clear.
+    A batch owns the key values it carries outright: every existing row
+    sharing them is replaced (for example all change rows of a track).
     """
 
-    def __init__(self, root: str, schema: T.StructType, replace_keys: Sequence[str], drop_col: str | None = None):
+    def __init__(self, root: str, schema: T.StructType, replace_keys: Sequence[str]):
         self.root = root.rstrip("/")
         self.schema = schema
         self.replace_keys = list(replace_keys)
-        self.drop_col = drop_col
 
     def _version_path(self, batch_id: int) -> str:
         return f"{self.root}/v={batch_id}"
@@ -65,10 +62,9 @@ class KeyedTable:
         return spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the keys present in ``batch`` with the batch's rows (marker rows only clear)."""
+        """Replace the keys present in ``batch`` with the batch's rows."""
         updates = batch.persist()
-        rows = updates.filter(~F.col(self.drop_col)) if self.drop_col else updates
-        self.replace(rows, updates.select(*self.replace_keys).distinct(), batch_id)
+        self.replace(updates, updates.select(*self.replace_keys).distinct(), batch_id)
         updates.unpersist()
 
     def replace(self, rows: DataFrame, keys: DataFrame, batch_id: int) -> None:
