@@ -4,6 +4,7 @@ import datetime as dt
 
 from compare import assert_same, duck, scale_dir
 from setlist import schemas
+from setlist.jobs import catalog as catalog_job
 from setlist.jobs import catalog_sql, refresh
 from setlist.plans import crawl
 
@@ -65,3 +66,40 @@ def test_refresh_equals_full_build_and_is_stable(spark, data_root, scratch):
     assert_same(resumed, con, catalog_sql.RAW_CATALOG)
     again = refresh.resume(spark, d, root)
     assert_same(again, con, catalog_sql.RAW_CATALOG)
+
+
+def write_tables(spark, root, roster, pages, track_pages, details):
+    for name, rows, schema in [
+        ("roster", roster, schemas.ROSTER), ("album_pages", pages, schemas.ALBUM_PAGES),
+        ("album_track_pages", track_pages, schemas.ALBUM_TRACK_PAGES), ("track_details", details, schemas.TRACK_DETAILS),
+    ]:
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+def track(track_id, name, album_id, date="2020-01-01", popularity=50):
+    return (track_id, name, popularity, 200000, False, 1, 1, ("ISRC1",), (album_id, "n", "album", date))
+
+
+def test_refresh_replaces_a_winner_that_changes(spark, scratch):
+    # Made-up crawl: artist A lists album X before the cutoff; artist B (earlier in the
+    # roster) lists album Y with the same track after it, and a lower batch number
+    # re-fetches the track with a new title.
+    early, late = dt.datetime(2025, 5, 10), dt.datetime(2025, 5, 20)
+    tables = f"{scratch}/tables"
+    write_tables(
+        spark, tables,
+        roster=[("A", "Artist A", 1), ("B", "Artist B", 0)],
+        pages=[("A", "KR", 0, early, [item("X")]), ("A", "KR", 1, early, []), ("B", "KR", 0, late, [item("Y")])],
+        track_pages=[("X", "A", 0, early, [("T", "t", 1, 1), ("U", "u", 1, 2)]), ("Y", "B", 0, late, [("T", "t", 1, 1)])],
+        details=[(5, "A", early, [track("T", "old", "X"), track("U", "u", "X")]), (3, "B", late, [track("T", "new", "Y")])],
+    )
+    root = f"{scratch}/refresh"
+    first = {r.track_id: r for r in refresh.first_build(spark, tables, root, cutoff="2025-05-15T00:00:00Z").collect()}
+    assert first["T"].artist == "Artist A" and first["T"].track_name == "old"
+    resumed = refresh.resume(spark, tables, root).collect()
+    by_id = {r.track_id: r for r in resumed}
+    assert len(resumed) == 2
+    assert by_id["T"].artist == "Artist B" and by_id["T"].track_name == "new" and by_id["T"].album_id == "Y"
+    assert by_id["U"].artist == "Artist A"
+    full = {r.track_id: tuple(r) for r in catalog_job.build_raw_catalog(spark, tables).collect()}
+    assert full == {k: tuple(v) for k, v in by_id.items()}
