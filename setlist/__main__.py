@@ -1,9 +1,9 @@
 """Run one job from the command line.
 
-    python -m setlist JOB TABLES_DIR [--out PATH] [--show N] [--master URL]
+    python -m setlist JOB TABLES_DIR [--out PATH [--replace]] [--show N] [--master URL]
 
 Without ``--out`` the first rows are shown; with it the result is written as
-Parquet to PATH (replacing earlier output).  ``python -m setlist --list``
+Parquet to PATH, which must not exist unless ``--replace`` is given.  ``python -m setlist --list``
 prints the job names.
 """
 
@@ -35,6 +35,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--replace", action="store_true")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--list", action="store_true")
@@ -48,7 +49,7 @@ def main(argv=None) -> None:
     spark = get_session(args.master)
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

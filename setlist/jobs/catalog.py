@@ -178,15 +178,20 @@ def best_per_artist_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.best_per_artist_title(inputs.raw_catalog(spark, tables_dir))
 
 
-def export_clean_catalog_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def export_clean_catalog_csv(
+    spark: SparkSession, tables_dir: str, path: str | None = None, replace: bool = False
+) -> DataFrame:
     """Write the clean catalog as CSV (header, byte-order mark, most popular first); return it read back.
 
+    Without ``path`` the folder is new for this run.  A caller's ``path`` is
+    replaced only with ``replace=True``; otherwise an existing folder is an error.
     ``row_no`` numbers the rows read back in file order: part files by name,
     rows by their position in the file.
     """
     out = path or f"{workspace.job_dir(spark, 'clean_catalog_csv')}/csv"
+    mode = "overwrite" if (replace or path is None) else "errorifexists"
     clean = inputs.clean_catalog(spark, tables_dir)
-    csv.write_csv(clean.orderBy(*analyses.popularity_desc_title()), out)
+    csv.write_csv(clean.orderBy(*analyses.popularity_desc_title()), out, mode=mode)
     back = csv.scan_csv(spark, out, schemas.TRACKS).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_pos")
     )

@@ -24,3 +24,13 @@ def test_round_trip_keeps_values(spark, scratch):
     assert data.startswith("\ufeffartist,album_type,".encode())
     csv.write_csv(df.limit(1), out)
     assert csv.scan_csv(spark, out, schemas.TRACKS).count() == 1
+
+
+def test_fields_are_quoted_as_needed(spark, scratch):
+    # Made-up values: edge spaces, a comma, a quote, an empty string and nulls.
+    df = spark.createDataFrame([(" a", "b ", "c,d", 'e"f', "", None, True, None, 1.5)],
+                               "p string, q string, r string, s string, t string, u string, v boolean, w bigint, x double")
+    out = f"{scratch}/quoted"
+    csv.write_csv(df, out)
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{out}/part-*")))
+    assert text == '﻿p,q,r,s,t,u,v,w,x\n" a","b ","c,d","e""f","",,true,,1.5\n'
