@@ -22,7 +22,9 @@ DEFAULT_CONF = {
 # partitions that adaptive execution coalesces to ~256 MB each, file splits of
 # 256 MB, skew splitting for partitions far above the median (a catch-all
 # artist can hold a large share of all rows), and a broadcast threshold that
-# only small dimensions (the roster) fall under.
+# only small dimensions (the roster) fall under.  Streaming state (one entry
+# per track for the track-state stream) lives in RocksDB with changelog
+# checkpoints, so it can exceed executor memory and commits stay small.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
@@ -31,6 +33,9 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
