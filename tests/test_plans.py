@@ -55,3 +55,25 @@ def test_scalar_thresholds_are_subqueries_not_joins(spark, data_root):
 def test_scan_reads_only_needed_columns(spark, data_root):
     plan = plan_of(inputs.table(spark, scale_dir("sf0.001"), "roster").select("artist"))
     assert "ReadSchema: struct<artist:string>" in plan
+
+
+def window_partitions(plan: str) -> list[str]:
+    """The partition-spec part of every Window node's arguments in a formatted plan."""
+    specs = []
+    for block in plan.split("\n\n"):
+        lines = block.splitlines()
+        if block.startswith("(") and lines[0].split(")", 1)[1].strip() == "Window":
+            args = next(line for line in lines if line.startswith("Arguments:"))
+            # Arguments list the window functions, the partition keys and the
+            # order; an empty partition list is left out of the text.
+            specs.append(args.rsplit("], [", 2)[-2] if args.count("], [") >= 2 else "")
+    return specs
+
+
+def test_no_unpartitioned_window_over_track_rows(spark, data_root):
+    clean = inputs.clean_catalog(spark, scale_dir("sf0.001"))
+    for df in (inputs.raw_catalog(spark, scale_dir("sf0.001")), clean,
+               analyses.top_tracks_per_artist(clean), analyses.yearly_top_tracks(clean),
+               analyses.popularity_distribution(clean), analyses.duration_box_stats(clean)):
+        specs = window_partitions(plan_of(df))
+        assert specs and all(spec.strip("[] ") for spec in specs), specs
