@@ -58,16 +58,17 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 
 def window_partitions(plan: str) -> list[str]:
-    """The partition-spec part of every Window node's arguments in a formatted plan."""
-    specs = []
-    for block in plan.split("\n\n"):
-        lines = block.splitlines()
-        if block.startswith("(") and lines[0].split(")", 1)[1].strip() == "Window":
-            args = next(line for line in lines if line.startswith("Arguments:"))
-            # Arguments list the window functions, the partition keys and the
-            # order; an empty partition list is left out of the text.
-            specs.append(args.rsplit("], [", 2)[-2] if args.count("], [") >= 2 else "")
-    return specs
+    """The first partition key of every window definition in a plan ("" when unpartitioned).
+
+    A window definition lists partition keys first, then order keys, then the
+    frame; a first argument that is an order key or the frame means no keys.
+    """
+    keys = []
+    for part in plan.split("windowspecdefinition(")[1:]:
+        first = part.split(",", 1)[0]
+        unpartitioned = first.startswith("specifiedwindowframe") or " ASC" in first or " DESC" in first
+        keys.append("" if unpartitioned else first)
+    return keys
 
 
 def test_no_unpartitioned_window_over_track_rows(spark, data_root):
