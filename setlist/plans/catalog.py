@@ -147,6 +147,21 @@ def track_owner(detailed: DataFrame, start: int = filters.YEAR_START, end: int =
     )
 
 
+def build_albums(
+    roster: DataFrame, album_pages: DataFrame, groups: Sequence[str] = filters.DEFAULT_GROUPS,
+    market: str = filters.DEFAULT_MARKET, start: int = filters.YEAR_START, end: int = filters.YEAR_END,
+) -> DataFrame:
+    """Kept albums as the build computes them: partitioned by album id once, so the
+    first-listing dedup and the join with track entries share that shuffle."""
+    return dedup_albums(scoped_albums(roster, album_pages, groups, market, start, end).repartition("album_id"))
+
+
+def build_pairs(albums: DataFrame, album_track_pages: DataFrame, carry: Sequence[str] = ("artist",)) -> DataFrame:
+    """Listed (artist, album, track) rows as the build computes them, partitioned by track id once:
+    the per-artist dedup, the detail join and the owner choice all cluster by track id."""
+    return join_album_tracks(albums, valid_track_entries(album_track_pages), carry).repartition("track_id")
+
+
 def build_raw_catalog(
     roster: DataFrame,
     album_pages: DataFrame,
@@ -163,14 +178,10 @@ def build_raw_catalog(
     Exact repeated responses need no separate pass: every keep-first step is
     idempotent under copies.
     """
-    # Listed albums are partitioned by album id once: the first-listing dedup and
-    # the join with track entries both reuse it.
-    albums = dedup_albums(scoped_albums(roster, album_pages, groups, market, start, end).repartition("album_id"))
+    albums = build_albums(roster, album_pages, groups, market, start, end)
     # The roster label rides along from the roster join, so no second join is needed.
     label = ["artist"]
-    # One shuffle by track id serves the per-artist dedup, the detail join and
-    # the owner choice: each needs clustering by a superset of track_id.
-    pairs = join_album_tracks(albums, valid_track_entries(album_track_pages), label).repartition("track_id")
+    pairs = build_pairs(albums, album_track_pages, label)
     track_ids = dedup_artist_track_ids(pairs, label)
     lookup = track_detail_lookup(responses.scan_track_details(track_details, drop_repeats=False))
     detailed = join_track_details(track_ids, lookup, label).filter(dates.in_year_range("release_date", start, end))

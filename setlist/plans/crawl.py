@@ -33,9 +33,10 @@ def crawl_coverage_report(
         .groupBy("artist_id")
         .agg(F.count_distinct("album_id").alias("albums_listed"))
     )
-    kept = catalog.dedup_albums(catalog.scoped_albums(roster, album_pages))
+    # The same album and pair stages as the catalog build, so the counts agree with it by construction.
+    kept = catalog.build_albums(roster, album_pages)
     in_scope = kept.groupBy("artist_id").agg(F.count_distinct("album_id").alias("albums_in_scope"))
-    pairs = catalog.join_album_tracks(kept, catalog.valid_track_entries(album_track_pages))
+    pairs = catalog.build_pairs(kept, album_track_pages)
     artist_ids = pairs.select("artist_id", "track_id").distinct()
     detailed_ids = (
         responses.scan_track_details(track_details, drop_repeats=False)
