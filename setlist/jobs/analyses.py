@@ -42,6 +42,11 @@ def duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duration_trend(_clean(spark, tables_dir))
 
 
+def artist_catalog_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks per artist and release year with the artist's running total."""
+    return A.artist_catalog_growth(_clean(spark, tables_dir))
+
+
 def album_type_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks and share per album type within each release year."""
     return A.album_type_mix_by_year(_clean(spark, tables_dir))

@@ -87,6 +87,17 @@ def duration_trend(clean: DataFrame, grain: str = "year") -> DataFrame:
     return per_period.withColumn("change", F.col("mean_minutes") - prev)
 
 
+def artist_catalog_growth(clean: DataFrame) -> DataFrame:
+    """Per artist and release year: tracks released, and the artist's running total so far.
+
+    The running total is a window over the per-(artist, year) aggregate, so a
+    very large artist contributes one row per year to it, not its tracks.
+    """
+    yearly = clean.groupBy("artist", "release_year").agg(F.count(F.lit(1)).alias("tracks"))
+    so_far = Window.partitionBy("artist").orderBy("release_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return yearly.withColumn("cumulative_tracks", F.sum("tracks").over(so_far))
+
+
 def album_type_mix_by_year(clean: DataFrame) -> DataFrame:
     mix = clean.groupBy("release_year", "album_type").agg(F.count(F.lit(1)).alias("tracks"))
     year_total = F.sum("tracks").over(Window.partitionBy("release_year"))
