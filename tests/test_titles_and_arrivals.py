@@ -59,3 +59,22 @@ def test_late_arrivals_brute_force(spark, data_root, scratch):
                 want[(name, row["artist_id"], ts, best, int((best - ts).total_seconds()))] += 1
             best = ts if best is None or ts > best else best
     assert got == want
+
+
+def test_late_arrival_summary_agrees_with_rows(spark, data_root):
+    from setlist.jobs import streams
+
+    d = scale_dir("sf0.01")
+    summary = {r.source: r for r in streams.late_arrival_summary(spark, d).collect()}
+    for name in ("album_pages", "album_track_pages", "track_details"):
+        table = pq.read_table(f"{d}/{name}.parquet", columns=["fetched_at"]).to_pylist()
+        best, late = None, []
+        for row in table:
+            ts = row["fetched_at"].replace(tzinfo=None)
+            if best is not None and ts < best:
+                late.append(int((best - ts).total_seconds()))
+            best = ts if best is None or ts > best else best
+        got = summary[name]
+        assert got.responses == len(table) and got.late_rows == len(late)
+        assert got.max_late_seconds == (max(late) if late else None)
+        assert got.max_late_seconds is None or got.max_late_seconds <= 36 * 3600
