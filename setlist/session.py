@@ -6,13 +6,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps (fetch times are UTC), adaptive
 # execution (coalesces small shuffles, splits skewed partitions, turns joins
-# with a measured small side into broadcasts) and no web UI.
+# with a measured small side into broadcasts), checkpoint files removed once
+# their data is no longer referenced, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
