@@ -101,7 +101,7 @@ def song_key(title: Column) -> Column:
     punctuation and symbols into single spaces.
     """
     t = F.regexp_replace(title, r"[(\[][^)\]]*[)\]]", " ")
-    t = F.regexp_replace(t, r"\s[-–—~]\s.*$", " ")
-    t = F.regexp_replace(t, r"(?i)(^|\s)(feat|ft)\.?\s.*$", " ")
-    t = F.regexp_replace(normalize_title(t), r"[\p{P}\p{S}\s]+", " ")
+    t = F.regexp_replace(t, r"(?sU)\s[-–—~]\s.*\z", " ")
+    t = F.regexp_replace(t, r"(?isU)(^|\s)(feat|ft)\.?\s.*\z", " ")
+    t = F.regexp_replace(normalize_title(t), r"(?U)[\p{P}\p{S}\s]+", " ")
     return F.trim(t)

@@ -78,3 +78,27 @@ def test_late_arrival_summary_agrees_with_rows(spark, data_root):
         assert got.responses == len(table) and got.late_rows == len(late)
         assert got.max_late_seconds == (max(late) if late else None)
         assert got.max_late_seconds is None or got.max_late_seconds <= 36 * 3600
+
+
+def python_song_key(title: str) -> str:
+    import regex
+
+    t = regex.sub(r"[(\[][^)\]]*[)\]]", " ", title)
+    t = regex.sub(r"\s[-–—~]\s.*\Z", " ", t, flags=regex.S)
+    t = regex.sub(r"(?i)(^|\s)(feat|ft)\.?\s.*\Z", " ", t, flags=regex.S)
+    t = normalize_title_text(t)
+    return regex.sub(r"[\p{P}\p{S}\s]+", " ", t).strip()
+
+
+def test_title_similarity_brute_force(spark, data_root):
+    d = scale_dir("sf0.01")
+    raw = inputs.raw_catalog(spark, d).select("artist_id", "track_name").collect()
+    groups = collections.defaultdict(set)
+    for r in raw:
+        if r.track_name is not None:
+            key = python_song_key(r.track_name)
+            if key:
+                groups[(r.artist_id, key)].add(r.track_name)
+    want = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
+    got = {(r.artist_id, r.song_key): r.variants for r in crawl.title_similarity_variants(spark, d).collect()}
+    assert got == want
