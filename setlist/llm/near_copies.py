@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from setlist import workspace
+from setlist.llm.tiles import tile_pairs
 from setlist.llm.words import RunHashes, word_hashes
 from setlist.operators.graph import connected_components
 
@@ -158,12 +159,7 @@ def near_copy_groups(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     members = clusters.join(firsts.select(F.col("id").alias("node"), "n_shingles", "signature"), "node")
     tiles = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    pairs = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: other != tile),
-            lambda other: F.least(other, tile) * F.col("tiles") + F.greatest(other, tile),
-        )
-    )
+    pairs = tile_pairs(tile, F.col("tiles"), within=False)
     spread = members.join(tiles, "component").select("node", "component", "signature", F.explode(pairs).alias("pair"))
     searched = spread.join(texts.withColumnRenamed("id", "node"), "node")
     found = (
