@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from setlist import workspace
 from setlist.llm import jobs, language, near_copies, packing, repeats, secrets
+from setlist.llm.batches import prepare
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -23,6 +24,7 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without letters and texts that no known language explains better than all others together."""
+    prepare(spark)
     net = language.train(*language.sample_labelled(docs))
     found = language.predict(net, F.col("text"))
     return docs.filter((found["lang"] != language.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from setlist import workspace
 from setlist.llm import bpe, chat, language, near_copies, packing, quality, repeats, secrets, vectors, warc
+from setlist.llm.batches import prepare
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -48,7 +50,6 @@ def report_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every text and whether it passes the base rules and the learned ones."""
-    workspace.shared_dir(spark)
     counts = quality.text_counts(_table(spark, tables_dir, "documents")).checkpoint()
     rules = quality.fit_rules(counts, _table(spark, tables_dir, "labels"))
     failed = quality.base_failed()

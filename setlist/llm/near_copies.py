@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from setlist import workspace
+from setlist.llm.batches import prepare
 from setlist.llm.tiles import tile_pairs
 from setlist.llm.words import RunHashes, word_hashes
 from setlist.operators.graph import connected_components
@@ -136,7 +136,7 @@ def near_copy_groups(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     that share one id link through it.
     """
     spark = docs.sparkSession
-    workspace.shared_dir(spark)
+    prepare(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
     sketches = texts.select("id", pandas_udf(sketch, SKETCH)("text").alias("s")).select("id", "s.*").checkpoint()
     same_set = ["set_a", "set_b", "n_shingles"]

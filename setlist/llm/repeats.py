@@ -2,7 +2,7 @@
 
 The corpus is its own reference.  Every text is cut into blocks whose borders
 depend only on the words around them, so equal passages are cut alike wherever
-they stand; a block is filed under its seed, the eight words with the least
+they stand; a block is filed under its seed, the 24 words with the least
 hash.  The index holds, for every block, the least document that has it.  A
 document is then parsed greedily: consecutive blocks found in the reference
 form one factor.  Where a passage starts, ends or is edited, the block is
@@ -11,7 +11,7 @@ window of words is looked up on its own.  No repeated window is missed, since
 equal windows share their seed.
 
 The index is a shuffled table with one row per block, about one for every
-twenty words, and only border blocks are opened again.
+fourteen words.  Only texts with border blocks or repeats are read again.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from setlist import workspace
+from setlist.llm.batches import prepare
+from setlist.llm.membership import split_by_id
 from setlist.llm.words import RunHashes, word_hashes
 
-SEED_WORDS = 8
+SEED_WORDS = 24
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -92,7 +94,7 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     share an id are one document to each other, so they don't repeat it.
     """
     spark = docs.sparkSession
-    workspace.shared_dir(spark)
+    prepare(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
     texts = texts.filter("id is not null and text is not null")
     cut = texts.select("id", _block_finder(window)("text").alias("b")).filter(F.size("b.seed") > 0).checkpoint()
@@ -116,8 +118,9 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     factors = status.filter("known").select("id", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
 
     borders = status.filter("not known").groupBy("id").agg(F.collect_list(F.struct("first", "last", "seed")).alias("borders"))
+    bordering, _ = split_by_id(texts, "id", borders.select("id"))
     windows = workspace.write_table(
-        borders.join(texts, "id").select("id", "text", "borders")
+        borders.join(bordering, "id").select("id", "text", "borders")
         .mapInPandas(_border_windows(window), "id long, start int, words long, seed long"),
         workspace.job_dir(spark, "border_windows"),
     )
@@ -129,6 +132,7 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     return (
         factors.unionByName(checked).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         .select(F.col("id").alias("doc_id"), "spans")
+        .checkpoint()
     )
 
 
@@ -163,9 +167,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Every input row stays, whatever its other columns are called; a null text
     stays null and has no words.
     """
-    rows = docs.select(F.struct("*").alias("doc"))
     spans = find_repeats(docs, window).withColumnRenamed("doc_id", "id")
-    cut = rows.join(spans, F.col("doc.doc_id") == F.col("id"), "left").select(
-        "doc", pandas_udf(cut_spans, CUT)(F.col("doc.text").cast("binary"), "spans").alias("cut")
-    )
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"))
+    repeating, others = split_by_id(rows, "id", spans.select("id"))
+    rows = repeating.join(spans, "id", "left").unionByName(others, allowMissingColumns=True)
+    cut = rows.select("doc", pandas_udf(cut_spans, CUT)(F.col("doc.text").cast("binary"), "spans").alias("cut"))
     return cut.select(F.col("doc").withField("text", F.col("cut.text")).alias("doc"), "cut.n_words", "cut.n_removed")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from setlist import workspace
+from setlist.llm.batches import prepare
 
 KINDS = ["assign", "access", "hex", "random"]
 ALWAYS = 3  # so many of the kinds are reported whoever uses them
@@ -66,7 +66,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2) -
     Documents without an owner count as one owner; repeated rows count once
     each as repositories.
     """
-    workspace.shared_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def find(texts: pd.Series) -> pd.Series:
         return texts.map(candidates)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlist import workspace
+from setlist.llm.batches import prepare
 from setlist.llm.tiles import tile_pairs
 from setlist.operators.graph import connected_components
 
@@ -91,7 +91,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     one without a label, and one whose length differs from the other's link
     with nothing.
     """
-    workspace.shared_dir(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     highest = F.lit(float("inf"))
     size = F.col("embedding").cast("array<double>")
     finite = F.forall(size, lambda x: F.coalesce((F.abs(x) < highest) & ~F.isnan(x), F.lit(False)))
