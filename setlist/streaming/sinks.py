@@ -1,11 +1,10 @@
-"""A keyed table that streaming micro-batches merge into.
-
-Each micro-batch writes a complete new version of the table,
-``<root>/v=<batch_id>``: the previous version without the keys the batch
-touches, plus the batch's rows for those keys.  A replayed batch (after a
-failure or restart) rebuilds the same version from the same predecessor, so
-merging is idempotent and the table never sees half a batch.  Readers take
-the newest version that finished writing.
+"""Tables that streaming micro-batches write to.
+
+Every micro-batch writes only its own rows, to ``<root>/batch=<id>``.  A
+replayed batch overwrites what it wrote before, so nothing is counted twice,
+and the bytes written follow the batch, not the table.  Readers combine the
+batches: by an aggregate, or by taking each key from the newest batch that
+has it.
 """
 
 from __future__ import annotations
@@ -13,23 +12,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's file status of a path in any store, or None if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
 
 
 def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
     """Numbers of fully written versions ``v=<n>`` under ``root`` (those holding ``marker``), ascending."""
-    fs, p = _fs(spark, root)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return []
     out = []
@@ -40,11 +37,41 @@ def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS")
     return sorted(out)
 
 
+def write_batch(rows: DataFrame, root: str, batch_id: int, *partitions: str) -> None:
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{root}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
+    """Rows of all batches with their ``batch``; none if nothing was written yet."""
+    columns = spark.createDataFrame([], schema).schema.add("batch", T.LongType())
+    if file_status(spark, root) is None:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(root)
+
+
+def first_copies(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Responses of a micro-batch that no earlier batch had, each once.
+
+    ``batch`` has ``source``, ``key`` and ``fetched_at``.  The keys seen so far
+    are kept by fetch day below ``root``.  Copies of a response share their
+    fetch time, so only the days that the batch touches are compared, however
+    late it arrives, and no state is held in memory.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn("day", F.to_date("fetched_at")).dropDuplicates(["source", "key"])
+    days = [row.day for row in rows.select("day").distinct().collect()]
+    seen = read_batches(spark, root, "source string, key string, day date")
+    seen = seen.filter((F.col("batch") < batch_id) & F.col("day").isin(days)).select("source", "key")
+    fresh = rows.join(seen, ["source", "key"], "left_anti")
+    write_batch(fresh.select("source", "key", "day"), root, batch_id, "day")
+    return fresh.drop("day")
+
+
 class KeyedTable:
-    """A Parquet table keyed by ``replace_keys``, updated by whole-key replacement per micro-batch.
+    """A table whose keys are replaced as a whole by each batch that touches them.
 
-    A batch owns the key values it carries outright: every existing row
-    sharing them is replaced (for example all change rows of a track).
+    The touched keys are written beside the rows, so a key that a batch leaves
+    without rows disappears.
     """
 
     def __init__(self, root: str, schema: T.StructType, replace_keys: Sequence[str]):
@@ -52,14 +79,13 @@ class KeyedTable:
         self.schema = schema
         self.replace_keys = list(replace_keys)
 
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id}"
-
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = committed_versions(spark, self.root)
-        if not versions:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
+        keys = T.StructType([self.schema[name] for name in self.replace_keys])
+        newest = (
+            read_batches(spark, f"{self.root}/keys", keys).groupBy(*self.replace_keys).agg(F.max("batch").alias("batch"))
+        )
+        rows = read_batches(spark, f"{self.root}/rows", self.schema)
+        return rows.join(newest, [*self.replace_keys, "batch"]).select(*self.schema.fieldNames())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the keys present in ``batch`` with the batch's rows."""
@@ -68,11 +94,6 @@ class KeyedTable:
         updates.unpersist()
 
     def replace(self, rows: DataFrame, keys: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id``: the previous version without ``keys``, plus ``rows``."""
-        spark = rows.sparkSession
-        earlier = [v for v in committed_versions(spark, self.root) if v < batch_id]
-        out = rows.select(*[f.name for f in self.schema.fields])
-        if earlier:
-            previous = spark.read.schema(self.schema).parquet(self._version_path(earlier[-1]))
-            out = previous.join(keys, self.replace_keys, "left_anti").unionByName(out)
-        out.write.mode("overwrite").parquet(self._version_path(batch_id))
+        """Replace ``keys`` by ``rows``; readers see the change once the keys are written."""
+        write_batch(rows.select(*self.schema.fieldNames()), f"{self.root}/rows", batch_id)
+        write_batch(keys.select(*self.replace_keys), f"{self.root}/keys", batch_id)
