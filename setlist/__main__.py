@@ -35,7 +35,6 @@ def main(argv=None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out")
-    parser.add_argument("--replace", action="store_true")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--list", action="store_true")
@@ -49,7 +48,7 @@ def main(argv=None) -> None:
     spark = get_session(args.master)
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

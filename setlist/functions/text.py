@@ -93,15 +93,25 @@ def normalize_title(titles: pd.Series) -> pd.Series:
     return titles.map(normalize_title_text, na_action="ignore")
 
 
+# Words that mark a bracketed or dashed part of a title as a version tag or a credit.
+_TAG_WORDS = (
+    r"ver|version|remix|mix|edit|rework|reworked|re:worked|remake|live|acoustic|inst|instrumental|cover|demo"
+    r"|sped up|slowed|remaster|remastered|feat|ft|with"
+)
+
+
 def song_key(title: Column) -> Column:
     """A key naming the song behind a title, for finding differently written variants.
 
-    Drops bracketed tags and credits, a `` - suffix`` and trailing
-    ``feat.``/``ft.`` credits, then applies :func:`normalize_title` and turns
-    punctuation and symbols into single spaces.
+    Drops bracketed parts and `` - suffix`` parts that are version tags or
+    credits, and trailing ``feat.``/``ft.`` credits, then applies
+    :func:`normalize_title` and turns punctuation and symbols into single
+    spaces.  Other brackets and suffixes belong to the name.  A title that
+    would leave nothing keeps its normalised form.
     """
-    t = F.regexp_replace(title, r"[(\[][^)\]]*[)\]]", " ")
-    t = F.regexp_replace(t, r"(?sU)\s[-–—~]\s.*\z", " ")
+    tag = rf"(?<![\p{{L}}\p{{N}}])(?:{_TAG_WORDS})(?![\p{{L}}\p{{N}}])"
+    t = F.regexp_replace(title, rf"(?iU)[(\[][^)\]]*{tag}[^)\]]*[)\]]", " ")
+    t = F.regexp_replace(t, rf"(?isU)\s[-–—~]\s(?:(?!\s[-–—~]\s).)*{tag}.*\z", " ")
     t = F.regexp_replace(t, r"(?isU)(^|\s)(feat|ft)\.?\s.*\z", " ")
-    t = F.regexp_replace(normalize_title(t), r"(?U)[\p{P}\p{S}\s]+", " ")
-    return F.trim(t)
+    key = F.trim(F.regexp_replace(normalize_title(t), r"(?U)[\p{P}\p{S}\s]+", " "))
+    return F.when(key == "", normalize_title(title)).otherwise(key)

@@ -14,6 +14,7 @@ from setlist.jobs import inputs, refresh
 from setlist.operators import filters, ranking
 from setlist.plans import analyses, catalog, cleaning
 from setlist.sources import csv, responses
+from setlist.streaming.sinks import committed_versions, file_status
 
 log = logging.getLogger(__name__)
 
@@ -178,20 +179,22 @@ def best_per_artist_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.best_per_artist_title(inputs.raw_catalog(spark, tables_dir))
 
 
-def export_clean_catalog_csv(
-    spark: SparkSession, tables_dir: str, path: str | None = None, replace: bool = False
-) -> DataFrame:
+def export_clean_catalog_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the clean catalog as CSV (header, byte-order mark, most popular first); return it read back.
 
-    Without ``path`` the folder is new for this run.  A caller's ``path`` is
-    replaced only with ``replace=True``; otherwise an existing folder is an error.
+    Each export gets a numbered folder ``v=<n>`` below ``path`` (by default a
+    folder of its own); the highest one replaces those before it.  A folder
+    that holds anything else is left alone and is an error.
     ``row_no`` numbers the rows read back in file order: part files by name,
     rows by their position in the file.
     """
-    out = path or f"{workspace.job_dir(spark, 'clean_catalog_csv')}/csv"
-    mode = "overwrite" if (replace or path is None) else "errorifexists"
+    root = path or workspace.job_dir(spark, "clean_catalog_csv")
+    versions = committed_versions(spark, root)
+    if not versions and file_status(spark, root) is not None:
+        raise FileExistsError(f"{root} exists and holds no earlier export")
+    out = f"{root.rstrip('/')}/v={max(committed_versions(spark, root, marker=''), default=-1) + 1}"
     clean = inputs.clean_catalog(spark, tables_dir)
-    csv.write_csv(clean.orderBy(*analyses.popularity_desc_title()), out, mode=mode)
+    csv.write_csv(clean.orderBy(*analyses.popularity_desc_title()), out)
     back = csv.scan_csv(spark, out, schemas.TRACKS).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_pos")
     )

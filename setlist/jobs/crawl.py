@@ -31,7 +31,7 @@ def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages, track_pages, details = _responses(spark, tables_dir)
     out = workspace.job_dir(spark, "quarantine")
     for name, accepted in crawl.accepted_elements(pages, track_pages, details).items():
-        accepted.write.mode("overwrite").parquet(f"{out}/accepted/{name}")
+        accepted.write.parquet(f"{out}/accepted/{name}")
     rejected = crawl.quarantine_bad_responses(pages, track_pages, details)
     return workspace.write_table(rejected, f"{out}/rejected")
 

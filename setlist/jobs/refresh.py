@@ -2,14 +2,16 @@
 
 State and catalog live in versioned folders ``v=<n>`` under one root; a
 version is only read once fully written, so a refresh that dies part-way is
-simply run again.  The high-water mark of processed fetch times is saved with
-each version, and a refresh reads only responses fetched after it.
+simply run again.  Each version records the response files it has used, and up
+to which fetch time.  A refresh reads the rest of those files and all rows of
+new files, so a response counts however late it arrives.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from setlist import schemas, workspace
 from setlist.jobs import inputs
@@ -18,7 +20,7 @@ from setlist.streaming.sinks import committed_versions
 
 DEFAULT_CUTOFF = "2025-05-16T00:00:00Z"
 RESPONSES = ("album_pages", "album_track_pages", "track_details")
-_MARK_SCHEMA = "high_water timestamp"
+_USED = "name string, file string, cutoff string"
 
 
 def _save_state(base: str, state: inc.CatalogState) -> inc.CatalogState:
@@ -26,55 +28,67 @@ def _save_state(base: str, state: inc.CatalogState) -> inc.CatalogState:
     return inc.CatalogState(*[workspace.write_table(df, f"{base}/{name}") for name, df in state.tables().items()])
 
 
-def _save(spark: SparkSession, root: str, version: int, catalog: DataFrame, high_water) -> DataFrame:
-    base = f"{root}/v={version}"
+def _save(spark: SparkSession, base: str, catalog: DataFrame, roster: DataFrame, used: list[tuple]) -> DataFrame:
+    """Write a version's catalog, its roster and the files it used; ``_committed`` comes last."""
     saved = workspace.write_table(catalog, f"{base}/catalog")
-    spark.createDataFrame([(high_water,)], _MARK_SCHEMA).write.mode("overwrite").parquet(f"{base}/mark")
-    spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{base}/_committed")
+    workspace.write_table(roster, f"{base}/roster")
+    workspace.write_table(spark.createDataFrame(used, _USED), f"{base}/used")
+    workspace.write_table(spark.createDataFrame([], "x int"), f"{base}/_committed")
     return saved
 
 
-def _load(spark: SparkSession, root: str, version: int) -> tuple[inc.CatalogState, DataFrame, object]:
-    base = f"{root}/v={version}"
-    state = inc.CatalogState(*[spark.read.parquet(f"{base}/state/{n}") for n in ("albums", "entries", "details")])
-    catalog = spark.read.schema(schemas.TRACKS_RAW).parquet(f"{base}/catalog")
-    high_water = spark.read.parquet(f"{base}/mark").first()[0]
-    return state, catalog, high_water
-
-
 def _versions(spark: SparkSession, root: str) -> list[int]:
     return committed_versions(spark, root, marker="_committed/_SUCCESS")
 
 
+def _files(spark: SparkSession, tables_dir: str, name: str, cutoff: str | None) -> list[tuple]:
+    return [(name, file, cutoff) for file in inputs.table(spark, tables_dir, name).inputFiles()]
+
+
+def _unread(spark: SparkSession, tables_dir: str, name: str, used: list[tuple]) -> DataFrame | None:
+    """Rows of a response table that no version has used; None if there is no file to read."""
+    known = {file: cutoff for table, file, cutoff in used if table == name}
+    by_cutoff: dict[str | None, list[str]] = {}
+    for _, file, _ in _files(spark, tables_dir, name, None):
+        if file not in known or known[file] is not None:
+            by_cutoff.setdefault(known.get(file), []).append(file)
+    parts = []
+    for cutoff, files in by_cutoff.items():
+        rows = spark.read.schema(schemas.TABLES[name]).parquet(*files)
+        parts.append(rows if cutoff is None else inc.at_or_after(rows, cutoff))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def first_build(spark: SparkSession, tables_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Build state and catalog from responses fetched before ``cutoff``; persist and stop."""
     roster = inputs.table(spark, tables_dir, "roster")
-    parts = [inc.before(inputs.table(spark, tables_dir, t), cutoff) for t in RESPONSES]
-    state = _save_state(f"{root}/v=0/state", inc.reduce_responses(roster, *parts))
-    catalog = inc.catalog_from_state(state, roster)
-    high_water = spark.sql(f"SELECT to_timestamp('{cutoff}') - INTERVAL 1 MICROSECOND").first()[0]
-    return _save(spark, root, 0, catalog, high_water)
+    used = [entry for name in RESPONSES for entry in _files(spark, tables_dir, name, cutoff)]
+    parts = [inc.before(inputs.table(spark, tables_dir, name), cutoff) for name in RESPONSES]
+    state = _save_state(f"{root}/v=0/state", inc.reduce_responses(*parts))
+    return _save(spark, f"{root}/v=0", inc.catalog_from_state(state, roster), roster, used)
 
 
 def resume(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    """Fold responses fetched after the saved high-water mark into state and catalog."""
+    """Fold all responses not used so far into state and catalog, for the roster as it is now."""
     version = max(_versions(spark, root))
-    old_state, old_catalog, high_water = _load(spark, root, version)
-    roster = inputs.table(spark, tables_dir, "roster")
-    newer = [inputs.table(spark, tables_dir, t).filter(F.col("fetched_at") > F.lit(high_water)) for t in RESPONSES]
-    latest = (
-        newer[0].select("fetched_at").unionByName(newer[1].select("fetched_at")).unionByName(newer[2].select("fetched_at"))
-        .agg(F.max("fetched_at")).first()[0]
-    )
-    if latest is None:
+    old, base = f"{root}/v={version}", f"{root}/v={max(committed_versions(spark, root, marker='')) + 1}"
+    old_catalog = spark.read.schema(schemas.TRACKS_RAW).parquet(f"{old}/catalog")
+    state = inc.CatalogState(*[spark.read.parquet(f"{old}/state/{n}") for n in ("albums", "entries", "details")])
+    used = [tuple(row) for row in spark.read.schema(_USED).parquet(f"{old}/used").collect()]
+    roster, old_roster = inputs.table(spark, tables_dir, "roster"), spark.read.parquet(f"{old}/roster")
+    same_roster = roster.exceptAll(old_roster).isEmpty() and old_roster.exceptAll(roster).isEmpty()
+    now_used = [entry for name in RESPONSES for entry in _files(spark, tables_dir, name, None)]
+    unread = {name: _unread(spark, tables_dir, name, used) for name in RESPONSES}
+    if same_roster and all(rows is None for rows in unread.values()):
         return old_catalog
-    base = f"{root}/v={version + 1}"
-    new_state = _save_state(f"{base}/new", inc.reduce_responses(roster, *newer))
-    merged = _save_state(f"{base}/state", inc.merge_state(old_state, new_state))
+    parts = [spark.createDataFrame([], schemas.TABLES[name]) if rows is None else rows for name, rows in unread.items()]
+    new_state = _save_state(f"{base}/new", inc.reduce_responses(*parts))
+    merged = _save_state(f"{base}/state", inc.merge_state(state, new_state))
+    if not same_roster:
+        return _save(spark, base, inc.catalog_from_state(merged, roster), roster, now_used)
     affected = workspace.write_table(inc.affected_tracks(merged, new_state), f"{base}/affected")
     recomputed = inc.catalog_from_state(merged, roster, only_tracks=affected)
-    catalog = inc.upsert_catalog(old_catalog, recomputed, affected)
-    return _save(spark, root, version + 1, catalog, latest)
+    return _save(spark, base, inc.upsert_catalog(old_catalog, recomputed, affected), roster, now_used)
 
 
 def incremental_catalog_refresh(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -39,8 +39,7 @@ def join_artist_albums(albums: DataFrame, roster: DataFrame) -> DataFrame:
     return joined.select("artist", "roster_pos", "artist_id", *rest)
 
 
-def scoped_albums(
-    roster: DataFrame,
+def listed_albums(
     album_pages: DataFrame,
     groups: Sequence[str] = filters.DEFAULT_GROUPS,
     market: str = filters.DEFAULT_MARKET,
@@ -48,12 +47,16 @@ def scoped_albums(
     end: int = filters.YEAR_END,
     drop_repeats: bool = False,
 ) -> DataFrame:
-    """Listed albums in scope (market, group, year) for roster artists, with roster columns."""
+    """Listed albums in scope (market, group, year), of all artists."""
     albums = responses.scan_album_pages(
         album_pages, drop_repeats=drop_repeats, columns=["album_id", "release_date", "album_group", "album_type"]
     )
-    albums = filters.filter_year_range(filters.filter_album_scope(albums, groups, market), start, end)
-    return join_artist_albums(albums, roster)
+    return filters.filter_year_range(filters.filter_album_scope(albums, groups, market), start, end)
+
+
+def scoped_albums(roster: DataFrame, album_pages: DataFrame, **scope) -> DataFrame:
+    """Listed albums in scope for roster artists, with roster columns."""
+    return join_artist_albums(listed_albums(album_pages, **scope), roster)
 
 
 def dedup_albums(joined_albums: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def build_albums(
 ) -> DataFrame:
     """Kept albums as the build computes them: partitioned by album id once, so the
     first-listing dedup and the join with track entries share that shuffle."""
-    return dedup_albums(scoped_albums(roster, album_pages, groups, market, start, end).repartition("album_id"))
+    return dedup_albums(scoped_albums(roster, album_pages, groups=groups, market=market, start=start, end=end).repartition("album_id"))
 
 
 def build_pairs(albums: DataFrame, album_track_pages: DataFrame, carry: Sequence[str] = ("artist",)) -> DataFrame:

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setlist import workspace
 from setlist.functions import dates
 from setlist.operators import filters
+from setlist.operators.graph import connected_components
 from setlist.plans import catalog
 from setlist.sources import responses
 
@@ -186,39 +186,24 @@ def shared_tracks_across_artists(artist_track_ids: DataFrame) -> DataFrame:
 
 # --- collaboration network --------------------------------------------------------------
 
-def artist_collaboration_components(roster: DataFrame, album_pages: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected groups of roster artists linked by albums both list (KR listings).
+def artist_collaboration_components(roster: DataFrame, album_pages: DataFrame) -> DataFrame:
+    """Connected groups of roster artists linked by albums both list (KR listings), named by their first roster artist.
 
-    The graph is kept bipartite (artist - album) so an album listed by many
-    artists adds one edge per artist rather than all artist pairs.  Labels
-    (least roster position) propagate artist -> album -> artist until no label
-    changes; each round's labels are checkpointed to the shared folder so the
-    lineage stays short and a lost executor recomputes one round only.
+    An album listed by many artists links each of them to the first one, so it
+    adds one edge per artist rather than all artist pairs.
     """
-    spark = roster.sparkSession
-    workspace.shared_dir(spark)
     members = roster.select("artist_id", "roster_pos")
-    edges = (
+    listed = (
         responses.scan_album_pages(album_pages, drop_repeats=False, columns=["album_id"])
         .filter((F.col("market") == filters.DEFAULT_MARKET) & F.col("album_id").isNotNull())
-        .select("artist_id", "album_id")
-        .distinct()
-        .join(members.select("artist_id"), "artist_id")
-        .checkpoint()
-    )
-    labels = members.select("artist_id", F.col("roster_pos").alias("label"))
-    for _ in range(max_rounds):
-        album_label = edges.join(labels, "artist_id").groupBy("album_id").agg(F.min("label").alias("label"))
-        reached = edges.join(album_label, "album_id").select("artist_id", "label")
-        updated = (
-            labels.unionByName(reached).groupBy("artist_id").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = updated.alias("n").join(labels.alias("o"), "artist_id").filter(
-            F.col("n.label") < F.col("o.label")
-        ).count()
-        labels = updated
-        if changed == 0:
-            break
+        .join(members, "artist_id")
+        .select("album_id", F.col("roster_pos").alias("src"))
+    )
+    first = listed.groupBy("album_id").agg(F.min("src").alias("dst"))
+    links = connected_components(listed.join(first, "album_id").filter("src > dst").select("src", "dst"))
+    labels = members.join(links.withColumnRenamed("node", "roster_pos"), "roster_pos", "left").select(
+        "artist_id", F.coalesce("component", "roster_pos").alias("label")
+    )
     heads = members.select(F.col("roster_pos").alias("label"), F.col("artist_id").alias("component"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(heads, "label").join(sizes, "label").select("artist_id", "component", "component_size")

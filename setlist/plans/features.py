@@ -135,7 +135,7 @@ def popularity_linear_model(clean: DataFrame, model_path: str | None = None) ->
         assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(rows)
         model = LinearRegression(solver="normal", regParam=0.0, standardization=False, fitIntercept=True).fit(assembled)
         if model_path:
-            model.write().overwrite().save(model_path)
+            model.write().save(model_path)
         coefficients = [float(model.intercept), *[float(c) for c in model.coefficients]]
     return spark.createDataFrame(list(zip(MODEL_TERMS, coefficients)), "term string, coefficient double")
 
@@ -180,7 +180,7 @@ def hit_classifier(clean: DataFrame, threshold: Column, holdout_share: float = 0
     )
     model = pipeline.fit(rows.filter(~F.col("holdout")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(rows)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         scored.filter(F.col("holdout"))

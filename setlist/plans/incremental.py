@@ -37,10 +37,10 @@ class CatalogState:
         return {"albums": self.albums, "entries": self.entries, "details": self.details}
 
 
-def reduce_responses(roster: DataFrame, album_pages: DataFrame, album_track_pages: DataFrame, track_details: DataFrame) -> CatalogState:
-    """Reduce a set of responses to catalog state."""
+def reduce_responses(album_pages: DataFrame, album_track_pages: DataFrame, track_details: DataFrame) -> CatalogState:
+    """Reduce a set of responses to catalog state, for all artists, as the roster may gain some later."""
     albums = (
-        catalog.scoped_albums(roster, album_pages)
+        catalog.listed_albums(album_pages)
         .groupBy("artist_id", "album_id")
         .agg(F.min("album_pos").alias("album_pos"))
     )

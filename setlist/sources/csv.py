@@ -39,14 +39,15 @@ def _field(col: str, dtype: T.DataType) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = True, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV part files with a header, replacing earlier output at ``path``.
+def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
+    """Write ``df`` as CSV part files with a header to the new folder ``path``.
 
     Each line is built by column expressions and written as text, one part
     file per partition, so the rows keep the frame's order.  The header (with
     the byte-order mark) is put in front of the first row of every partition;
     that row is recognised by its row id inside the partition, in the same
-    stage, so no extra shuffle is needed.
+    stage, so no extra shuffle is needed.  Without rows, one part file holds
+    the header alone.
     """
     header = ",".join(df.columns)
     if bom:
@@ -56,8 +57,11 @@ def write_csv(df: DataFrame, path: str, bom: bool = True, mode: str = "overwrite
         F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     ) == F.lit(0)
     text = F.when(first_in_partition, F.concat(F.lit(header + "\n"), line)).otherwise(line)
-    df.select(text.alias("value")).write.mode(mode).text(path)
-    _name_parts_csv(df.sparkSession, path)
+    df.select(text.alias("value")).write.text(path)
+    spark = df.sparkSession
+    if spark.read.text(path).isEmpty():
+        spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(path)
+    _name_parts_csv(spark, path)
 
 
 def _name_parts_csv(spark: SparkSession, path: str) -> None:

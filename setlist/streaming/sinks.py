@@ -1,14 +1,15 @@
 """Tables that streaming micro-batches write to.
 
-Every micro-batch writes only its own rows, to ``<root>/batch=<id>``.  A
-replayed batch overwrites what it wrote before, so nothing is counted twice,
-and the bytes written follow the batch, not the table.  Readers combine the
+Every micro-batch writes only its own rows, to ``<root>/batch=<id>/run=<name>``,
+so the bytes written follow the batch, not the table.  Of a batch that was
+replayed after a stop, one finished run counts; unfinished ones are ignored.  Readers combine the
 batches: by an aggregate, or by taking each key from the newest batch that
 has it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +38,30 @@ def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS")
     return sorted(out)
 
 
+def _finished_runs(spark: SparkSession, folder: str) -> list[str]:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [status.getPath() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(run.toString() for run in runs if fs.exists(run.suffix("/_SUCCESS")))
+
+
 def write_batch(rows: DataFrame, root: str, batch_id: int, *partitions: str) -> None:
-    rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{root}/batch={batch_id}")
+    """Write the rows of a micro-batch, unless an earlier run of the same batch did."""
+    folder = f"{root}/batch={batch_id}"
+    if not _finished_runs(rows.sparkSession, folder):
+        rows.write.partitionBy(*partitions).parquet(f"{folder}/run={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """Rows of all batches with their ``batch``; none if nothing was written yet."""
     columns = spark.createDataFrame([], schema).schema.add("batch", T.LongType())
-    if file_status(spark, root) is None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = [status.getPath().toString() for status in fs.listStatus(p)] if fs.exists(p) else []
+    runs = [run for batch in batches for run in _finished_runs(spark, batch)[:1]]
+    if not runs:
         return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(root)
+    return spark.read.schema(columns).option("basePath", root).parquet(*runs).select(*columns.fieldNames())
 
 
 def first_copies(batch: DataFrame, root: str, batch_id: int) -> DataFrame:

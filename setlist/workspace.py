@@ -39,7 +39,7 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back (cuts the lineage)."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return the table read back (cuts the lineage)."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,8 +1,12 @@
 """CSV sink and source keep every value exactly."""
 
 import glob
+import os
+
+import pytest
 
 from setlist import schemas
+from setlist.jobs import catalog
 from setlist.sources import csv
 
 
@@ -22,8 +26,23 @@ def test_round_trip_keeps_values(spark, scratch):
     parts = sorted(glob.glob(f"{out}/part-*.csv"))
     data = open(parts[0], "rb").read()
     assert data.startswith("\ufeffartist,album_type,".encode())
-    csv.write_csv(df.limit(1), out)
-    assert csv.scan_csv(spark, out, schemas.TRACKS).count() == 1
+
+
+def test_empty_catalog_has_a_header(spark, scratch):
+    out = f"{scratch}/empty"
+    csv.write_csv(spark.createDataFrame([], schemas.TRACKS), out)
+    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{out}/part-*.csv"))
+    assert text == "\ufeff" + ",".join(schemas.TRACKS.names) + "\n"
+    assert csv.scan_csv(spark, out, schemas.TRACKS).count() == 0
+
+
+def test_second_export_follows_the_first_and_spares_other_folders(spark, data_root, scratch):
+    for _ in range(2):
+        rows = catalog.export_clean_catalog_csv(spark, f"{data_root}/sf0.001", f"{scratch}/export").count()
+    assert rows and sorted(os.listdir(f"{scratch}/export")) == ["v=0", "v=1"]
+    os.mkdir(f"{scratch}/other")
+    with pytest.raises(FileExistsError):
+        catalog.export_clean_catalog_csv(spark, f"{data_root}/sf0.001", f"{scratch}/other")
 
 
 def test_fields_are_quoted_as_needed(spark, scratch):

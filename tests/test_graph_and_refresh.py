@@ -6,6 +6,7 @@ from compare import assert_same, duck, scale_dir
 from setlist import schemas
 from setlist.jobs import catalog as catalog_job
 from setlist.jobs import catalog_sql, refresh
+from setlist.operators.graph import connected_components
 from setlist.plans import crawl
 
 
@@ -103,3 +104,32 @@ def test_refresh_replaces_a_winner_that_changes(spark, scratch):
     assert by_id["U"].artist == "Artist A"
     full = {r.track_id: tuple(r) for r in catalog_job.build_raw_catalog(spark, tables).collect()}
     assert full == {k: tuple(v) for k, v in by_id.items()}
+
+
+def test_refresh_takes_late_responses_and_new_artists(spark, scratch):
+    # Made-up crawl: a track page and its details arrive after the refresh, fetched before the cutoff.
+    early = dt.datetime(2025, 5, 10)
+    tables, root = f"{scratch}/tables", f"{scratch}/refresh"
+    write_tables(
+        spark, tables, roster=[("A", "Artist A", 1)],
+        pages=[("A", "KR", 0, early, [item("X")]), ("B", "KR", 0, early, [item("Y")])],
+        track_pages=[("X", "A", 0, early, [("T", "t", 1, 1)])], details=[(5, "A", early, [track("T", "t", "X")])],
+    )
+    refresh.first_build(spark, tables, root, cutoff="2025-05-15T00:00:00Z")
+    late = [("album_track_pages", ("Y", "B", 0, early, [("V", "v", 1, 1)])), ("album_track_pages", ("X", "A", 1, early, [("U", "u", 1, 2)])),
+            ("track_details", (6, "B", early, [track("U", "u", "X"), track("V", "v", "Y")]))]
+    for name, row in late:
+        spark.createDataFrame([row], schemas.TABLES[name]).write.mode("append").parquet(f"{tables}/{name}.parquet")
+    full = lambda: sorted(map(tuple, catalog_job.build_raw_catalog(spark, tables).collect()))
+    resumed = sorted(map(tuple, refresh.resume(spark, tables, root).collect()))
+    assert len(resumed) == 2 and resumed == full()
+    spark.createDataFrame([("B", "Artist B", 0)], schemas.ROSTER).write.mode("append").parquet(f"{tables}/roster.parquet")
+    resumed = sorted(map(tuple, refresh.resume(spark, tables, root).collect()))
+    assert len(resumed) == 3 and resumed == full()
+    assert sorted(map(tuple, refresh.resume(spark, tables, root).collect())) == resumed
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5), (None, 3)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**{i: 0 for i in range(1, 301)}, 901: 900}

@@ -6,7 +6,7 @@ import unicodedata
 import pyarrow.parquet as pq
 
 from compare import scale_dir
-from setlist.functions.text import normalize_title_text
+from setlist.functions.text import normalize_title_text, song_key
 from setlist.jobs import crawl, inputs
 from setlist.streaming import flows
 
@@ -80,25 +80,16 @@ def test_late_arrival_summary_agrees_with_rows(spark, data_root):
         assert got.max_late_seconds is None or got.max_late_seconds <= 36 * 3600
 
 
-def python_song_key(title: str) -> str:
-    import regex
-
-    t = regex.sub(r"[(\[][^)\]]*[)\]]", " ", title)
-    t = regex.sub(r"\s[-–—~]\s.*\Z", " ", t, flags=regex.S)
-    t = regex.sub(r"(?i)(^|\s)(feat|ft)\.?\s.*\Z", " ", t, flags=regex.S)
-    t = normalize_title_text(t)
-    return regex.sub(r"[\p{P}\p{S}\s]+", " ", t).strip()
-
-
-def test_title_similarity_brute_force(spark, data_root):
-    d = scale_dir("sf0.01")
-    raw = inputs.raw_catalog(spark, d).select("artist_id", "track_name").collect()
-    groups = collections.defaultdict(set)
-    for r in raw:
-        if r.track_name is not None:
-            key = python_song_key(r.track_name)
-            if key:
-                groups[(r.artist_id, key)].add(r.track_name)
-    want = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
-    got = {(r.artist_id, r.song_key): r.variants for r in crawl.title_similarity_variants(spark, d).collect()}
-    assert got == want
+def test_song_keys_of_written_pairs(spark):
+    # Made-up titles: each line names one song in several ways.
+    same = [
+        ("Dynamite", "DYNAMITE (feat. X)", "Dynamite - Remix", "dynamite [Japanese Ver.]"),
+        ("(Intro)", "[Intro]", "Intro"),
+        ("Prologue - Love",), ("Prologue - War",), ("Prologue",), ("Spring (Day)",), ("Spring",), ("Oliver - Twist",),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, titles in enumerate(same) for t in titles], "song int, t string")
+    keys = collections.defaultdict(set)
+    for row in rows.select("song", song_key(rows.t).alias("k")).collect():
+        keys[row.song].add(row.k)
+    assert [len(k) for k in keys.values()] == [1] * len(same)
+    assert len(set.union(*keys.values())) == len(same)
