@@ -1,9 +1,9 @@
 """Run one job from the command line.
 
-    python -m setlist JOB TABLES_DIR [--out PATH [--replace]] [--show N] [--master URL]
+    python -m setlist JOB TABLES_DIR [--out PATH] [--show N] [--master URL]
 
 Without ``--out`` the first rows are shown; with it the result is written as
-Parquet to PATH, which must not exist unless ``--replace`` is given.  ``python -m setlist --list``
+Parquet to PATH, which must not exist.  ``python -m setlist --list``
 prints the job names.
 """
 

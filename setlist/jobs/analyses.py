@@ -148,6 +148,13 @@ def hit_staying_by_segment(spark: SparkSession, tables_dir: str, q: float = 0.9)
     )
 
 
+def generation_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist generations compared on explicit share, collaborations and popularity."""
+    return A.generation_comparison(
+        _clean(spark, tables_dir), inputs.table(spark, tables_dir, "roster"), inputs.table(spark, tables_dir, "artist_attrs")
+    )
+
+
 def hit_profile(spark: SparkSession, tables_dir: str, q: float = 0.9) -> DataFrame:
     """Hits and other tracks compared per album type."""
     return A.hit_profile(_clean_once(spark, tables_dir), q)
@@ -168,6 +175,11 @@ def popularity_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.popularity_residuals(_clean_once(spark, tables_dir))
 
 
+def artist_popularity_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each track's popularity relative to what its artist's tracks of that age usually have."""
+    return A.artist_popularity_residuals(_clean_once(spark, tables_dir))
+
+
 def popularity_decay_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-artist decay rate and half-life of popularity with age."""
     return A.popularity_decay_fit(_clean(spark, tables_dir))

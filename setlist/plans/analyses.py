@@ -288,6 +288,20 @@ def hit_staying_by_segment(clean: DataFrame, roster: DataFrame, attrs: DataFrame
     )
 
 
+def generation_comparison(clean: DataFrame, roster: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Explicit share, collaboration share and distribution of popularity per artist generation."""
+    rows = clean.join(label_attributes(roster, attrs), "artist", "left")
+    quartile = lambda q: F.percentile("popularity", q).cast("double")  # at most 101 distinct values
+    return rows.groupBy("generation").agg(
+        F.count(F.lit(1)).alias("tracks"),
+        F.count_distinct("artist").alias("artists"),
+        _mean(F.col("explicit").cast("int")).alias("explicit_share"),
+        _mean(text.is_collab("track_name").cast("int")).alias("collab_share"),
+        _mean("popularity").alias("mean_popularity"),
+        quartile(0.25).alias("p25"), quartile(0.5).alias("p50"), quartile(0.75).alias("p75"),
+    )
+
+
 def hit_profile(clean: DataFrame, q: float = 0.9) -> DataFrame:
     flagged = clean.withColumn("is_hit", is_hit(clean, q))
     return flagged.groupBy("is_hit", "album_type").agg(
@@ -332,6 +346,16 @@ def popularity_residuals(clean: DataFrame) -> DataFrame:
     )
 
 
+def artist_popularity_residuals(clean: DataFrame) -> DataFrame:
+    """Each track's popularity relative to its own artist's age regression line; null where there is no line."""
+    lines = age_popularity_regression(clean, by=["artist"]).select("artist", "slope", "intercept")
+    fitted = F.col("intercept") + F.col("slope") * F.col("song_age_years")
+    return clean.filter(F.col("popularity").isNotNull()).join(lines, "artist").select(
+        "track_name", "artist", "song_age_years", "popularity",
+        fitted.alias("fitted"), (F.col("popularity") - fitted).alias("residual"),
+    )
+
+
 def popularity_decay_fit(clean: DataFrame) -> DataFrame:
     """Per artist, OLS of ln(1 + popularity) on age: decay rate and half-life."""
     rated = clean.filter(F.col("popularity").isNotNull()).withColumn(

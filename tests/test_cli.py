@@ -19,5 +19,3 @@ def test_writes_a_result_and_refuses_to_overwrite(spark, data_root, scratch):
     assert spark.read.parquet(out).count() == 1
     with pytest.raises(Exception):
         main(["catalog_kpis", scale_dir("sf0.001"), "--out", out])
-    main(["catalog_kpis", scale_dir("sf0.001"), "--out", out])
-    assert spark.read.parquet(out).count() == 1
