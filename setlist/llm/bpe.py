@@ -29,7 +29,7 @@ from pyspark.sql.functions import pandas_udf
 
 # Contractions, then words, numbers and other marks with one space before them, then white space.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
-MAX_CACHED_CHUNKS = 500_000
+MAX_CACHED_CHUNKS = 200_000
 BATCH_CHARS = 4_000_000
 
 _BORDER = re.compile(r" (?=\S)")
