@@ -21,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 WINDOW_BYTES = 256
 FILTERS = 8
 UNKNOWN = "und"
+SAMPLE_SHARES = 10  # a language's sample is picked in so many parts, as most texts may be in one language
 _SPACE = 32
 
 
@@ -129,9 +130,10 @@ def sample_labelled(docs: DataFrame, per_language: int = 1500, most: int = 20_00
     picked = (
         docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", mark.alias("mark"), F.lower(F.substring("text", start, F.lit(WINDOW_BYTES))).alias("part"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("mark", "part")))
-        .filter(F.col("place") <= per_language)
-        .orderBy("place", "lang").limit(most).toPandas()
+        .withColumn("share", F.pmod(F.xxhash64("mark"), F.lit(SAMPLE_SHARES)))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang", "share").orderBy("mark", "part")))
+        .filter(F.col("place") <= -(-per_language // SAMPLE_SHARES))
+        .orderBy("place", "lang", "share").limit(most).toPandas()
     )
     return [part.encode() for part in picked["part"]], list(picked["lang"])
 
