@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from setlist.llm.bpe import SPLIT_PATTERN, TextEncoder, read_ranks
 
 END_OF_TEXT = 0
-BLOCK_BYTES = 64_000_000
+BLOCK_BYTES = 16_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
