@@ -171,5 +171,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"))
     repeating, others = split_by_id(rows, "id", spans.select("id"))
     rows = repeating.join(spans, "id", "left").unionByName(others, allowMissingColumns=True)
-    cut = rows.select("doc", pandas_udf(cut_spans, CUT)(F.col("doc.text").cast("binary"), "spans").alias("cut"))
+    # A filter on the counts would otherwise move below and cut every text once more, in workers of its own.
+    cut_once = pandas_udf(cut_spans, CUT).asNondeterministic()
+    cut = rows.select("doc", cut_once(F.col("doc.text").cast("binary"), "spans").alias("cut"))
     return cut.select(F.col("doc").withField("text", F.col("cut.text")).alias("doc"), "cut.n_words", "cut.n_removed")
