@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setlist import workspace
-from setlist.llm import bpe, chat, language, near_copies, packing, quality, repeats, secrets, vectors, warc
+from setlist.llm import bpe, chat, language, mixing, near_copies, packing, phrases, quality, repeats, secrets, vectors, warc
 from setlist.llm.batches import prepare
 
 
@@ -122,3 +122,18 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.col("n_shingles").cast("long"), "component_id",
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two to four words of each language."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix all documents with sources weighted 1, 2, 3 in turn; how many words of each document the mix takes."""
+    docs = _table(spark, tables_dir, "documents")
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", ((number - 1) % 3 + 1).alias("weight"))
+    return mixing.mix_documents(docs, weights).select(
+        "doc.doc_id", "size", "source_size", "target", F.aggregate("takes", F.lit(0).cast("long"), lambda n, t: n + t["words"]).alias("taken"),
+    )
