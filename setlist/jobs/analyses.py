@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setlist import workspace
+from setlist import schemas, workspace
+from setlist.functions import metrics
 from setlist.jobs import inputs
+from setlist.jobs.catalog import save_catalog
 from setlist.plans import analyses as A
-from setlist.plans import sketches
+from setlist.plans import artists, dashboard, sketches
 
 BASELINE_ARTIST = "Midnight Compilation House"
 
@@ -198,3 +200,27 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_title_heavy_hitters(spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0002) -> DataFrame:
     """Frequent raw-catalog titles with bounded-error counts (Misra-Gries)."""
     return sketches.approx_title_heavy_hitters(inputs.raw_catalog_once(spark, tables_dir), support, error)
+
+
+def refresh_dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures of all dashboard pages from a saved catalog, which is saved first unless ``tables_dir`` holds one."""
+    is_saved = inputs.saved_catalog(spark, tables_dir, schemas.TRACKS, metrics.DEFAULT_AS_OF_YEAR) is not None
+    saved = tables_dir if is_saved else save_catalog(spark, tables_dir)
+    return dashboard.dashboard_pages(
+        inputs.clean_catalog(spark, saved), inputs.table(spark, saved, "roster"), inputs.table(spark, saved, "artist_attrs")
+    )
+
+
+def credited_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster artists that each track title credits as collaborators."""
+    return artists.credited_artists(inputs.raw_catalog(spark, tables_dir), inputs.table(spark, tables_dir, "roster"))
+
+
+def artist_release_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phases of steady release activity in each artist's career."""
+    return artists.artist_release_phases(inputs.raw_catalog(spark, tables_dir))
+
+
+def artist_rank_certainty(spark: SparkSession, tables_dir: str, min_rated: int = 30) -> DataFrame:
+    """Each artist's popularity rank with the range of ranks that chance alone would give it."""
+    return artists.artist_rank_certainty(_clean_once(spark, tables_dir), min_rated)

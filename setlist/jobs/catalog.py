@@ -12,7 +12,7 @@ from setlist import schemas, workspace
 from setlist.functions import dates, metrics
 from setlist.jobs import inputs, refresh
 from setlist.operators import filters, ranking
-from setlist.plans import analyses, catalog, cleaning
+from setlist.plans import analyses, catalog, cleaning, history
 from setlist.sources import csv, responses
 from setlist.streaming.sinks import committed_versions, file_status
 
@@ -38,7 +38,13 @@ def scan_track_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_detail_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One detail record per track id, from the earliest batch."""
-    return catalog.track_detail_lookup(inputs.track_details_flat(spark, tables_dir))
+    return catalog.track_detail_lookup(inputs.track_details_flat(spark, tables_dir, drop_repeats=False))
+
+
+def track_detail_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of each track's details with the time it held, written as a table."""
+    states = history.track_detail_history(inputs.track_details_flat(spark, tables_dir, drop_repeats=False))
+    return workspace.write_table(states, workspace.job_dir(spark, "track_detail_history"))
 
 
 # --- build stages --------------------------------------------------------------
@@ -117,7 +123,9 @@ def dedup_artist_track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_track_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each artist's track ids with their detail record."""
-    return catalog.join_track_details(dedup_artist_track_ids(spark, tables_dir), track_detail_lookup(spark, tables_dir))
+    albums = catalog.build_albums(inputs.table(spark, tables_dir, "roster"), inputs.table(spark, tables_dir, "album_pages"))
+    pairs = catalog.build_pairs(albums, inputs.table(spark, tables_dir, "album_track_pages"), carry=())
+    return catalog.join_track_details(catalog.dedup_artist_track_ids(pairs), track_detail_lookup(spark, tables_dir))
 
 
 def track_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,6 +155,20 @@ def clean_catalog(spark: SparkSession, tables_dir: str, as_of_year: int = metric
     return clean
 
 
+def save_catalog(spark: SparkSession, tables_dir: str, path: str | None = None, as_of_year: int = metrics.DEFAULT_AS_OF_YEAR) -> str:
+    """Save both catalogs with roster and artist attributes to a new folder, and return its path.
+
+    The folder can be given to any analysis in place of the responses.
+    """
+    out = path or workspace.job_dir(spark, "saved_catalog")
+    write = lambda df, name: workspace.write_table(df, responses.table_path(out, name))
+    for name in ("roster", "artist_attrs"):
+        write(inputs.table(spark, tables_dir, name), name)
+    raw = write(inputs.raw_catalog(spark, tables_dir, as_of_year), inputs.RAW_TABLE)
+    write(cleaning.clean_catalog(raw), inputs.CLEAN_TABLE)
+    return out
+
+
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of counts reconciling the cleaning."""
     raw = inputs.raw_catalog_once(spark, tables_dir)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from setlist import workspace
 from setlist.jobs import inputs
-from setlist.jobs.catalog import dedup_artist_track_ids, distinct_release_dates
-from setlist.plans import cleaning, crawl, quality
+from setlist.jobs.catalog import dedup_albums, dedup_artist_track_ids, distinct_release_dates
+from setlist.plans import cleaning, crawl, quality, requests
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -36,6 +36,15 @@ def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workspace.write_table(rejected, f"{out}/rejected")
 
 
+def plan_missing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing page, album track page and batch of track ids that the crawl still has to ask for."""
+    pages, track_pages, _ = _responses(spark, tables_dir)
+    return requests.plan_missing_requests(
+        inputs.table(spark, tables_dir, "roster"), dedup_albums(spark, tables_dir), dedup_artist_track_ids(spark, tables_dir),
+        pages, track_pages, inputs.track_details_flat(spark, tables_dir, drop_repeats=False),
+    )
+
+
 def market_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markets in which each artist's albums are listed."""
     return crawl.market_availability(inputs.table(spark, tables_dir, "album_pages"))

@@ -224,3 +224,43 @@ s AS (SELECT *, sum(opens) OVER (PARTITION BY artist_id ORDER BY fetched_at
 SELECT artist_id, min(fetched_at) AS session_start, max(fetched_at) AS session_end, count(*) AS responses
 FROM s GROUP BY artist_id, sid
 """
+
+_STATE = "track_name, popularity, duration_ms, explicit, album_id, release_date, isrc"
+
+TRACK_DETAIL_HISTORY = f"""
+WITH observed AS (
+    SELECT track_id, fetched_at, row({_STATE}) AS state FROM ({DETAIL_ENTRIES}) WHERE track_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY track_id, fetched_at ORDER BY batch_no DESC, entry_pos DESC) = 1),
+starts AS (
+    SELECT * FROM observed
+    WINDOW w AS (PARTITION BY track_id ORDER BY fetched_at)
+    QUALIFY row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w)
+SELECT track_id, {', '.join(f'state[{i}] AS {name}' for i, name in enumerate(_STATE.split(', '), 1))},
+       fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY track_id ORDER BY fetched_at) AS valid_to
+FROM starts
+"""
+
+PLAN_MISSING_REQUESTS = f"""
+WITH RECURSIVE wanted AS (
+    SELECT 'albums' AS kind, artist_id AS listing FROM roster
+    UNION SELECT 'album_tracks', album_id FROM ({DEDUP_ALBUMS})),
+pages AS (
+    SELECT kind, listing, "offset" AS page_offset, n FROM (
+        SELECT 'albums' AS kind, artist_id AS listing, "offset", fetched_at, len(items) AS n FROM album_pages WHERE market = 'KR'
+        UNION ALL SELECT 'album_tracks', album_id, "offset", fetched_at, len(items) FROM album_track_pages)
+    WHERE n IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY kind, listing, "offset" ORDER BY fetched_at DESC, n DESC) = 1),
+walk AS (
+    SELECT kind, listing, 0 AS page_offset FROM wanted
+    UNION SELECT w.kind, w.listing, w.page_offset + p.n FROM walk w JOIN pages p USING (kind, listing, page_offset) WHERE p.n > 0),
+missing AS (
+    SELECT * FROM ({DEDUP_ARTIST_TRACK_IDS}) WHERE track_id NOT IN (SELECT track_id FROM ({DETAIL_LOOKUP}))
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY roster_pos) = 1),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY album_pos, track_pos, album_id, track_id) - 1 AS no FROM missing)
+SELECT kind, CASE kind WHEN 'albums' THEN listing END AS artist_id, CASE kind WHEN 'album_tracks' THEN listing END AS album_id,
+       page_offset, NULL AS track_ids
+FROM walk ANTI JOIN pages USING (kind, listing, page_offset)
+UNION ALL
+SELECT 'tracks', artist_id, NULL, no // 50 * 50, list(track_id ORDER BY no) FROM numbered GROUP BY artist_id, no // 50
+"""

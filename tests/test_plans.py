@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from compare import scale_dir
-from setlist.jobs import inputs
+from setlist.jobs import catalog, inputs
 from setlist.plans import analyses
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -78,3 +78,8 @@ def test_no_unpartitioned_window_over_track_rows(spark, data_root):
                analyses.popularity_distribution(clean), analyses.duration_box_stats(clean)):
         specs = window_partitions(plan_of(df))
         assert specs and all(spec.strip("[] ") for spec in specs), specs
+
+
+def test_owners_are_found_without_more_shuffles_than_the_catalog(spark, data_root):
+    shuffles = lambda df: plan_of(df).count(") Exchange\n")
+    assert 0 < shuffles(catalog.track_owner(spark, scale_dir("sf0.001"))) <= shuffles(inputs.raw_catalog(spark, scale_dir("sf0.001")))
