@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RECORD = """
     system string, prompt string, response string, completion string,
@@ -89,6 +90,21 @@ def to_turns(record: Column) -> Column:
     return F.concat(F.coalesce(system, F.array().cast(TURNS)), turns)
 
 
+def schema_turns(record: Column, schema: T.StructType) -> Column:
+    """Turns of a typed record, by the field paths of its schema; null if they are of no known layout.
+
+    Unlike JSON text, a typed record may hold texts of any length.
+    """
+    nested = [f"{f.name}.{g.name}" for f in schema if f.name in LISTS for g in f.dataType.elementType]
+    known = [path for path in nested if any(path in layout for layout in LAYOUTS)]
+    mapping = LAYOUTS.get(tuple(sorted([f.name for f in schema if f.name in FIELDS and f.name != "system"] + known)))
+    turns = F.lit(None).cast(TURNS) if mapping is None else mapping(record).cast(TURNS)
+    if "system" not in schema.names:
+        return turns
+    system = F.when(record["system"].isNotNull(), F.array(_turn(F.lit("system"), record["system"])))
+    return F.concat(F.coalesce(system, F.array().cast(TURNS)), turns)
+
+
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*/?turn)", r"<\\$1")
 
@@ -129,18 +145,20 @@ def read_turns(text: Column) -> Column:
 
 
 def message_records(conversations: DataFrame) -> DataFrame:
-    """One JSON record of messages per conversation, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """One record of ``messages`` per conversation, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Messages are in order of turn, then role and text; null turns come first.
     """
     message = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", message.alias("message"))))
     return conversations.groupBy("conv_id").agg(
-        F.to_json(F.struct(F.transform(ordered, lambda m: m["message"]).alias("messages"))).alias("record")
+        F.struct(F.transform(ordered, lambda m: m["message"]).alias("messages")).alias("record")
     )
 
 
 def format_records(records: DataFrame) -> DataFrame:
-    """Format the JSON ``record`` of every row: ``conv_id``, ``segments`` and ``formatted``; null for unknown layouts."""
-    parts = records.select("conv_id", segments(to_turns(F.col("record"))).alias("segments"))
+    """Format the ``record`` of every row, JSON text or typed: ``conv_id``, ``segments`` and ``formatted``; null for unknown layouts."""
+    kind, record = records.schema["record"].dataType, F.col("record")
+    turns = schema_turns(record, kind) if isinstance(kind, T.StructType) else to_turns(record)
+    parts = records.select("conv_id", segments(turns).alias("segments"))
     return parts.select("conv_id", "segments", formatted_text(F.col("segments")).alias("formatted"))

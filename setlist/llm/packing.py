@@ -22,11 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlist.llm.bpe import SPLIT_PATTERN, TextEncoder, read_ranks
+from setlist.llm.bpe import SPLIT_PATTERN, read_ranks
 
 END_OF_TEXT = 0
 BLOCK_BYTES = 16_000_000
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+# Ids pass through Python as text, since pandas would turn them into fractions beside a null.
+PIECES = "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class OpenSequences:
@@ -76,10 +77,9 @@ def best_fit(lengths: list[int], size: int) -> list[tuple[int, int]]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str, vocabulary: tuple[bytes, ...]) -> TextEncoder:
+def _encoder(path: str, vocabulary: tuple[bytes, ...]) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(vocabulary)}
-    model = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return TextEncoder(lambda chunks: [array("I", model.encode_ordinary(chunk)).tobytes() for chunk in chunks])
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024) -> DataFrame:
@@ -90,13 +90,12 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024) -> DataFr
     one row per piece: ``doc_id``, ``start`` (tokens of the document before
     it), ``length``, ``ids`` (little-endian 32-bit integers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence.  Repeated rows are packed
-    as often as they occur.
+    as often as they occur, and a null id stays null.
     """
     vocabulary = tuple(read_ranks(ranks_path))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(ranks_path, vocabulary)
-        end = END_OF_TEXT.to_bytes(4, "little")
+        model = _encoder(ranks_path, vocabulary)
         sequence = TaskContext.get().partitionId() << 33
         columns = [part.split()[0] for part in PIECES.split(", ")]
         full, rest, held = [], [], 0
@@ -109,22 +108,21 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024) -> DataFr
             return pd.DataFrame(rows, columns=columns)
 
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at:at + 500]
-                for doc_id, ids in zip(part["doc_id"], encode(part["text"].fillna("").tolist())):
-                    ids += end
-                    tokens = len(ids) // 4
-                    whole = tokens - tokens % size
-                    for start in range(0, whole, size):
-                        full.append((doc_id, start, size, ids[4 * start:4 * (start + size)], tokens, sequence, 0))
-                        sequence += 1
-                    if whole < tokens:
-                        rest.append((doc_id, whole, tokens - whole, ids[4 * whole:], tokens))
-                    held += len(ids)
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids = array("I", [*model.encode_ordinary(text), END_OF_TEXT]).tobytes()
+                tokens = len(ids) // 4
+                whole = tokens - tokens % size
+                for start in range(0, whole, size):
+                    full.append((doc_id, start, size, ids[4 * start:4 * (start + size)], tokens, sequence, 0))
+                    sequence += 1
+                if whole < tokens:
+                    rest.append((doc_id, whole, tokens - whole, ids[4 * whole:], tokens))
+                held += len(ids)
                 if held >= BLOCK_BYTES:
                     yield packed()
                     full, rest, held = [], [], 0
         if held:
             yield packed()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(pack, PIECES)
+    packed = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pack, PIECES)
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))

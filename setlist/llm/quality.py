@@ -153,16 +153,15 @@ def rule_verdict(rules: list[list[Condition]]) -> Column:
 
 
 def fit_rules(counts: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> list[list[Condition]]:
-    """Learn from at most ``most_rows`` labelled texts, picked by a hash of their id.
+    """Learn from about ``most_rows`` labelled texts, or all if there are fewer, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null is
     ignored).  Texts that fail the base rules teach nothing new and are left out.
     """
     known = labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality")
-    sample = (
-        counts.filter(~base_failed()).join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most_rows).toPandas()
-    )
+    share = min(1.0, most_rows / max(known.count(), 1))
+    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = counts.filter(~base_failed()).join(picked, "doc_id").toPandas().sort_values(["doc_id", "quality", *COUNTS], ignore_index=True)
     for ratio, (top, bottom) in RATIOS.items():
         sample[ratio] = sample[top] / sample[bottom].clip(lower=1)
     return learn_rules(sample, (sample["quality"] == 0).to_numpy()) if len(sample) else []

@@ -3,11 +3,13 @@
 The corpus is its own reference.  Every text is cut into blocks whose borders
 depend only on the words around them, so equal passages are cut alike wherever
 they stand; a block is filed under its seed, the 24 words with the least
-hash.  The index holds, for every block, the least document that has it.  A
-document is then parsed greedily: consecutive blocks found in the reference
-form one factor.  Where a passage starts, ends or is edited, the block is
-unknown although its seed is not; there, at the borders of the factors, every
-window of words is looked up on its own.  No repeated window is missed, since
+hash.  The index holds, for every block, the least document that has it, and the
+place there.  A document is then parsed greedily: a factor starts at a block
+found in the reference and goes on for as long as the next block follows there
+too.  So a document is a list of factors, each a passage of an earlier
+document, and of words that none has.  Where a passage starts, ends or is
+edited, the block is unknown although its seed is not; there, at the borders of
+the factors, every window of words is looked up on its own.  No repeated window is missed, since
 equal windows share their seed.
 
 The index is a shuffled table with one row per block, about one for every
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -84,15 +86,8 @@ def _border_windows(window: int):
     return find
 
 
-def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Find words covered by a window that also starts in a document with a smaller id.
-
-    ``docs`` has an integer ``doc_id`` and ``text``.  Returns one row per
-    document that has such words: ``doc_id`` and ``spans``, an array of
-    ``(start, end)`` in words, end exclusive; spans may overlap.  Null texts,
-    texts shorter than a window and rows without an id have none.  Rows that
-    share an id are one document to each other, so they don't repeat it.
-    """
+def _known_blocks(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Texts, and their blocks that an earlier document has or that border on such ones."""
     spark = docs.sparkSession
     prepare(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
@@ -102,27 +97,62 @@ def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         "id", F.inline(F.arrays_zip("b.first", "b.last", "b.seed", "b.block")).alias("first", "last", "seed", "block")
     )
 
-    index = parts.groupBy("seed", "block").agg(F.min("id").alias("owner"), F.max("id").alias("latest"))
+    index = parts.groupBy("seed", "block").agg(F.min(F.struct("id", "first")).alias("owner"), F.max("id").alias("latest"))
     seeds = (
         index.groupBy("seed")
-        .agg(F.min("owner").alias("seed_owner"), F.max("latest").alias("seed_latest"), F.count(F.lit(1)).alias("blocks"))
+        .agg(F.min("owner.id").alias("seed_owner"), F.max("latest").alias("seed_latest"), F.count(F.lit(1)).alias("blocks"))
         .filter("seed_owner < seed_latest").select("seed", "blocks")
     )
     shared = index.join(seeds, "seed").select("seed", "block", "owner", "blocks")
-    status = (
+    return texts, (
         parts.join(shared, ["seed", "block"])
-        .filter((F.col("owner") < F.col("id")) | (F.col("blocks") > 1))
-        .select("id", "first", "last", "seed", (F.col("owner") < F.col("id")).alias("known"))
+        .filter((F.col("owner.id") < F.col("id")) | (F.col("blocks") > 1))
+        .select("id", "first", "last", "seed", "owner", (F.col("owner.id") < F.col("id")).alias("known"))
         .checkpoint()
     )
-    factors = status.filter("known").select("id", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
 
-    borders = status.filter("not known").groupBy("id").agg(F.collect_list(F.struct("first", "last", "seed")).alias("borders"))
+
+def _factors(blocks: DataFrame, window: int) -> DataFrame:
+    """Join known blocks that follow each other both in the document and in the same reference."""
+    order = Window.partitionBy("id").orderBy("first")
+    shift = F.col("owner.first") - F.col("first")
+    goes_on = (F.lag("last").over(order) + 1 == F.col("first")) & (F.lag("owner.id").over(order) == F.col("owner.id")) & (F.lag(shift).over(order) == shift)
+    numbered = blocks.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("factor", F.sum("starts").over(order))
+    return numbered.groupBy("id", "factor").agg(
+        F.min("first").alias("start"), (F.max("last") + window).alias("end"), F.min("owner.id").alias("source_id"), F.min("owner.first").alias("source_start")
+    ).drop("factor")
+
+
+def find_factors(docs: DataFrame, window: int = 50) -> DataFrame:
+    """Parse every document into passages of earlier ones.
+
+    Returns one row per factor: ``doc_id``, ``start`` and ``end`` in words (end
+    exclusive), and the document (``source_id``) and place (``source_start``)
+    that has the same words.  Factors have at least ``window`` words and may
+    share some where one ends and the next starts; words in none are the
+    document's own or belong to a passage too short or found at a border.
+    """
+    _, blocks = _known_blocks(docs, window)
+    return _factors(blocks.filter("known"), window).withColumnRenamed("id", "doc_id")
+
+
+def find_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """Find words covered by a window that also starts in a document with a smaller id.
+
+    ``docs`` has an integer ``doc_id`` and ``text``.  Returns one row per
+    document that has such words: ``doc_id`` and ``spans``, an array of
+    ``(start, end)`` in words, end exclusive; spans may overlap.  Null texts,
+    texts shorter than a window and rows without an id have none.  Rows that
+    share an id are one document to each other, so they don't repeat it.
+    """
+    texts, blocks = _known_blocks(docs, window)
+    factors = _factors(blocks.filter("known"), window).select("id", "start", "end")
+    borders = blocks.filter("not known").groupBy("id").agg(F.collect_list(F.struct("first", "last", "seed")).alias("borders"))
     bordering, _ = split_by_id(texts, "id", borders.select("id"))
     windows = workspace.write_table(
         borders.join(bordering, "id").select("id", "text", "borders")
         .mapInPandas(_border_windows(window), "id long, start int, words long, seed long"),
-        workspace.job_dir(spark, "border_windows"),
+        workspace.job_dir(docs.sparkSession, "border_windows"),
     )
     owners = windows.groupBy("seed", "words").agg(F.min("id").alias("owner"), F.max("id").alias("latest"))
     checked = (

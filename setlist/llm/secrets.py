@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from setlist.llm.batches import prepare
+from setlist.llm.membership import split_by_id
 
 KINDS = ["assign", "access", "hex", "random"]
 ALWAYS = 3  # so many of the kinds are reported whoever uses them
@@ -107,11 +108,19 @@ def mask_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def mask_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2) -> DataFrame:
-    """Return ``docs`` as ``doc`` (the row) with ``[secret]`` in place of every reported secret."""
-    found = find_secrets(docs, owner, most_owners).filter(F.size("secrets") > 0)
-    spans = found.groupBy("doc_id").agg(F.first("secrets").alias("secrets")).withColumnRenamed("doc_id", "id")
-    rows = docs.select(F.struct("*").alias("doc")).join(spans, F.col("doc.doc_id") == F.col("id"), "left")
-    masked = F.when(F.col("secrets").isNull(), F.col("doc.text")).otherwise(
-        pandas_udf(mask_spans, "string")(F.when(F.col("secrets").isNotNull(), F.col("doc.text")), "secrets")
+    """Return ``docs`` as ``doc`` (the row) with ``[secret]`` in place of every reported secret.
+
+    Secrets are found again by a hash of id and text, so rows without an id and
+    rows that share one are masked each by its own text.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = find_secrets(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text", F.col(owner).alias("owner")), "owner", most_owners)
+    spans = found.filter(F.size("secrets") > 0).groupBy("doc_id").agg(F.first("secrets").alias("secrets")).select(F.col("doc_id").alias("of"), "secrets")
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"), F.struct("doc_id", key.alias("key")).alias("id"))
+    with_secrets, others = split_by_id(rows, "key", spans.select("of.key"))
+    masked = with_secrets.join(spans, F.col("id").eqNullSafe(F.col("of")), "left").select(
+        F.when(F.col("secrets").isNull(), F.col("doc")).otherwise(
+            F.col("doc").withField("text", pandas_udf(mask_spans, "string")("doc.text", "secrets"))
+        ).alias("doc")
     )
-    return rows.select(F.col("doc").withField("text", masked).alias("doc"))
+    return masked.unionByName(others.select("doc"))

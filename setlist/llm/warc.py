@@ -129,7 +129,7 @@ class WarcReader(DataSourceReader):
                     room = SMALL_FILES_BYTES
                 groups[-1].paths.append(info.path)
                 room -= info.size
-        return groups
+        return groups or [_Files([])]  # without any partition Spark would still ask for one
 
     def read(self, partition: _Files) -> Iterator[tuple]:
         system, _ = pafs.FileSystem.from_uri(self._uri)

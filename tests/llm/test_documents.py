@@ -85,6 +85,17 @@ def test_repeats(docs):
         assert r.n_removed == len(gone) and r.doc_id in rows
 
 
+def test_factors_are_passages_of_earlier_documents(docs):
+    rows = {r.doc_id: split(r.text) for r in docs.collect()}
+    factors = repeats.find_factors(docs).collect()
+    for r in factors:
+        assert r.source_id < r.doc_id and r.end - r.start >= 50
+        assert rows[r.doc_id][r.start:r.end] == rows[r.source_id][r.source_start:r.source_start + r.end - r.start]
+    copies = [i for i in rows if len(rows[i]) > 49 and any(rows[i] == rows[j] for j in rows if j < i)]
+    assert copies and all({r.start for r in factors if r.doc_id == i} >= {0} for i in copies)  # copies are parsed from their first word on
+    assert max(r.end - r.start for r in factors) > 250
+
+
 def test_text_counts(docs):
     for r in quality.text_counts(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         words = split(r.text)
@@ -125,6 +136,14 @@ def test_secrets_are_told_from_examples(spark):
     assert own not in masked[10] and masked[13] == "[secret] [secret]" and masked[11] is None and masked[0] == rows[0][1]
 
 
+def test_secrets_are_masked_whatever_the_id(spark):
+    # Made-up credentials; rows without an id, rows that share one, and repeated rows.
+    rows = [(None, "password = hunter22", "a"), (1, "secret: abcdef1 x", "a"), (1, "long text before secret: ghijkl2", "b"), (2, "none", "a")]
+    docs = spark.createDataFrame(rows + rows[1:2], "doc_id long, text string, source string")
+    masked = sorted((r.doc_id or 0, r.text) for r in secrets.mask_secrets(docs).select("doc.*").collect())
+    assert masked == [(0, "[secret]"), (1, "[secret] x"), (1, "[secret] x"), (1, "long text before [secret]"), (2, "none")]
+
+
 def test_languages_are_learned(spark):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "no", "ri", "to"], "bb": ["sch", "ung", "ein", "ber"]}

@@ -118,3 +118,29 @@ def test_vectors(spark, monkeypatch):
     for _ in range(180):
         least = np.where(met, least, 999).min(axis=1)
     assert got == {**{i: (met[i].sum() - 1, least[i]) for i in range(180)}, **{r[0]: (0, r[0]) for r in rows[180:]}}
+
+
+def test_null_ids_keep_others_exact(spark):
+    rows = spark.createDataFrame([(9007199254740993, "a"), (None, "b")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in packing.pack_documents(rows, path("byte_bpe_50k.tiktoken")).collect()} == {9007199254740993, None}
+
+
+def test_an_archive_of_no_pages_is_empty(spark, scratch):
+    warc.register(spark)
+    warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{scratch}/archive")
+    assert warc.page_records(spark, f"file://{scratch}/archive").collect() == []
+
+
+def test_very_long_texts_are_formatted(spark):
+    rows = spark.createDataFrame([(1, 0, "user", "q"), (1, 1, "assistant", "a")], "conv_id long, turn long, role string, text string")
+    length = 21_000_000  # JSON readers refuse strings over 20 million characters
+    longer = rows.withColumn("text", F.when(F.col("turn") == 1, F.repeat("text", F.lit(length))).otherwise(F.col("text")))
+    out = chat.format_records(chat.message_records(longer)).select(F.length(chat.learned_text(F.col("segments"))).alias("n"), F.size("segments").alias("parts"))
+    assert tuple(out.first()) == (length, 6)
+
+
+def test_typed_records_have_the_same_layouts(spark):
+    table = spark.createDataFrame([(1, ("s", "q", "a", 3))], "conv_id long, record struct<system: string, prompt: string, response: string, extra: int>")
+    as_json = table.withColumn("record", F.to_json("record"))
+    assert chat.format_records(table).collect() == chat.format_records(as_json).collect()
+    assert chat.format_records(table.withColumn("record", F.struct("record.extra"))).first().formatted is None
