@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from setlist import workspace
 from setlist.llm import jobs, language, near_copies, packing, repeats, secrets
 from setlist.llm.batches import prepare
+from setlist.llm.membership import split_by_id
+from setlist.operators.dedup import keep_first
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -23,18 +25,29 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that no known language explains better than all others together."""
+    """Drop texts without letters and texts that no known language explains better than all others together.
+
+    Languages are learned from the rows that name one; where none does, any text with letters stays.
+    """
     prepare(spark)
     net = language.train(*language.sample_labelled(docs))
+    if net is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.predict(net, F.col("text"))
     return docs.filter((found["lang"] != language.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = near_copies.near_copy_groups(docs)
+    """Keep the first document of each group of near copies; of rows that share an id, the one with the least text.
+
+    Rows without an id stay.
+    """
+    groups = near_copies.near_copy_groups(docs).checkpoint()
     copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id")
+    several, single = split_by_id(kept, "doc_id", repeated)
+    return keep_first(several, ["doc_id"], [F.col("text").asc_nulls_last()]).unionByName(single)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
