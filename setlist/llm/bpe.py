@@ -6,19 +6,16 @@ each vocabulary entry a piece scored by its negative rank, so the pair with
 the lowest rank merges first; normalisation is switched off.  Decoding looks
 up the bytes of each id.
 
-Texts repeat their words, so each worker remembers the ids of chunks that
-start at a space.  No token crosses such a border.
+Texts repeat their words, so each worker remembers the ids of pre-tokens
+across batches, and gathers those of whole batches at once.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 import struct
-from array import array
-from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -29,10 +26,9 @@ from pyspark.sql.functions import pandas_udf
 
 # Contractions, then words, numbers and other marks with one space before them, then white space.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
-MAX_CACHED_CHUNKS = 200_000
+MAX_REMEMBERED = 200_000
 BATCH_CHARS = 4_000_000
 
-_BORDER = re.compile(r" (?=\S)")
 # Printable characters stand for themselves, the other bytes for those from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
@@ -70,28 +66,27 @@ def serialise_model(vocabulary: list[bytes]) -> bytes:
     return b"".join(pieces) + piece("<unk>", 0.0, unknown=True) + _block(2, trainer) + _block(3, normaliser)
 
 
-def piece_encoder(vocabulary: list[bytes]) -> Callable[[list[str]], list[bytes]]:
-    """A function that encodes chunks of text to little-endian 32-bit ids."""
-    model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(vocabulary))
-    split = regex.compile(SPLIT_PATTERN).findall
-    whole = {token: [rank] for rank, token in enumerate(vocabulary)}
+class _Numbers(dict):
+    """Numbers for pre-tokens, in the order in which they are first seen."""
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        pieces = [[part.encode() for part in split(chunk)] for chunk in chunks]
-        rest = list({part for parts in pieces for part in parts if part not in whole})
-        mapped = [part.decode("latin-1").translate(BYTE_CHARS) for part in rest]
-        ids = dict(zip(rest, model.encode(mapped, num_threads=1))) if rest else {}
-        return [array("I", chain.from_iterable(whole.get(p) or ids[p] for p in parts)).tobytes() for parts in pieces]
-
-    return encode
+    def __missing__(self, part: str) -> int:
+        number = self[part] = len(self)
+        return number
 
 
 class TextEncoder:
-    """Encodes whole texts chunk by chunk, each distinct chunk once while it is remembered."""
+    """Encodes texts to little-endian 32-bit ids; each distinct pre-token is encoded once while it is remembered."""
+
+    def __init__(self, vocabulary: list[bytes]):
+        self._model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(vocabulary))
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._whole = {token: [rank] for rank, token in enumerate(vocabulary)}
+        self._forget()
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
-        self._known: dict[str, bytes] = {}
+    def _forget(self) -> None:
+        self._numbers = _Numbers()
+        self._ids = np.empty(0, "<u4")
+        self._ends = np.zeros(1, np.int64)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
@@ -104,26 +99,30 @@ class TextEncoder:
         return out
 
     def _batch(self, texts: list[str]) -> list[bytes]:
-        # A chunk is kept without its leading space; the first of a text has none, and gets one to tell it apart.
-        split = [self._cut(text) for text in texts]
-        new = set(chain.from_iterable(split)) - self._known.keys()
-        if len(self._known) + len(new) > MAX_CACHED_CHUNKS:
-            self._known.clear()
-            new = set(chain.from_iterable(split))
-        keys = list(new)
-        self._known.update(zip(keys, self._encode([key[1:] if key[:1] == " " else " " + key for key in keys])))
-        return [b"".join(map(self._known.__getitem__, chunks)) for chunks in split]
-
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        chunks = _BORDER.split(text)
-        chunks[0] = " " + chunks[0]
-        return chunks
+        """Number all pre-tokens, encode those not known yet, and gather the ids of every text."""
+        if len(self._numbers) > MAX_REMEMBERED:
+            self._forget()
+        known = len(self._numbers)
+        parts = [np.fromiter(map(self._numbers.__getitem__, self._split(text)), np.int64) for text in texts]
+        self._learn([part.encode() for part in islice(self._numbers, known, None)])
+        numbers = np.concatenate(parts)
+        lengths = np.diff(self._ends)[numbers]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = self._ids[np.repeat(self._ends[numbers] - ends[:-1], lengths) + np.arange(ends[-1])]
+        borders = ends[np.cumsum([0, *map(len, parts)])]
+        return [ids[start:end].tobytes() for start, end in zip(borders, borders[1:])]
+
+    def _learn(self, parts: list[bytes]) -> None:
+        rest = [part for part in parts if part not in self._whole]
+        pieces = iter(self._model.encode([part.decode("latin-1").translate(BYTE_CHARS) for part in rest], num_threads=1) if rest else [])
+        found = [self._whole.get(part) or next(pieces) for part in parts]
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), "<u4")])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(list(map(len, found)), dtype=np.int64)])
 
 
 @lru_cache(maxsize=2)
 def _piece_text_encoder(vocabulary: tuple[bytes, ...]) -> TextEncoder:
-    return TextEncoder(piece_encoder(list(vocabulary)))
+    return TextEncoder(list(vocabulary))
 
 
 def encode(text: Column, vocabulary: list[bytes]) -> Column:
@@ -138,7 +137,9 @@ def encode(text: Column, vocabulary: list[bytes]) -> Column:
 
 def decode(ids: Column, vocabulary: list[bytes]) -> Column:
     """The bytes that little-endian 32-bit token ids stand for."""
+    tokens = np.array(vocabulary, dtype=object)
+
     def text(encoded: pd.Series) -> pd.Series:
-        return encoded.map(lambda x: b"".join(map(vocabulary.__getitem__, np.frombuffer(x, "<u4").tolist())))
+        return encoded.map(lambda x: b"".join(tokens[np.frombuffer(x, "<u4")]))
 
     return pandas_udf(text, "binary")(ids)
