@@ -33,6 +33,7 @@ from setlist.llm.membership import split_by_id
 from setlist.llm.words import RunHashes, word_hashes
 
 SEED_WORDS = 24
+PLACES = 1 << 31  # more than any text has words
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -97,7 +98,10 @@ def _known_blocks(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
         "id", F.inline(F.arrays_zip("b.first", "b.last", "b.seed", "b.block")).alias("first", "last", "seed", "block")
     )
 
-    index = parts.groupBy("seed", "block").agg(F.min(F.struct("id", "first")).alias("owner"), F.max("id").alias("latest"))
+    # A number orders by id, then place; unlike a struct, its minimum is found by hashing.
+    place = F.col("id").cast("decimal(20, 0)") * F.lit(PLACES) + F.col("first")
+    least = parts.groupBy("seed", "block").agg(F.min("id").alias("id"), F.min(place).alias("place"), F.max("id").alias("latest"))
+    index = least.select("seed", "block", F.struct("id", F.pmod("place", F.lit(PLACES)).cast("int").alias("first")).alias("owner"), "latest")
     seeds = (
         index.groupBy("seed")
         .agg(F.min("owner.id").alias("seed_owner"), F.max("latest").alias("seed_latest"), F.count(F.lit(1)).alias("blocks"))
