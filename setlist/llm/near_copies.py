@@ -6,15 +6,18 @@ for estimating similarity, so a signature takes 32 bytes.  Chance agreement of
 the kept bits is corrected for.
 
 Texts with equal shingle sets count as one, so a text copied a million times
-costs one row.  Candidates are never paired within a band: each text is linked
-to the least one of its bands, and the connected clusters that result hold
-every pair that shares a band.  Inside a cluster, a search confirms links on
-the full shingle sets and skips texts it has already connected.  Clusters too
+costs one row.  Within a band, a search over the signatures connects texts
+whose estimated similarity comes near the threshold, so texts that share no
+more than a boilerplate part here.  The clusters that result hold every likely
+pair.  Inside a cluster, a second search confirms links on the full shingle
+sets.  Both skip texts they have already connected, and bands or clusters too
 large for one task are searched in pairs of bounded tiles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -34,6 +37,7 @@ KEPT_BITS = 2
 # A pair at the threshold is estimated this much lower once in ten million times.
 ESTIMATE_SLACK = 0.2
 TILE_SHINGLES = 500_000
+TILE_SIGNATURES = 10_000
 
 _rng = np.random.default_rng(20)
 _FLIPS = _rng.integers(0, 1 << 64, (MINIMA, 1), np.uint64)
@@ -90,40 +94,84 @@ def sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands", "signature"])
 
 
-def _links(least_percent: int):
+def _connect(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
+    """Edges that connect all rows linked with each other; rows already connected are not compared again.
+
+    ``linked`` tells for one row which of the others it is linked with.
+    """
+    found = []
+    rest = np.arange(len(ids))
+    reached: list[int] = []
+    while len(rest):
+        if reached:
+            this = reached.pop()
+        else:
+            this, rest = rest[0], rest[1:]
+        met = linked(this, rest)
+        found += [(ids[this], ids[other]) for other in rest[met]]
+        reached += rest[met].tolist()
+        rest = rest[~met]
+    return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+
+
+def _signatures(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(table), -1)
+
+
+def _likely_links(floor: float):
+    """A function from texts that share a band to edges that connect those with an estimate of at least ``floor``."""
+
+    def links(table: pa.Table) -> pa.Table:
+        signatures = _signatures(table)
+        return _connect(table["id"].to_numpy(), lambda this, rest: estimate(signatures[this], signatures[rest]) >= floor)
+
+    return links
+
+
+def _links(least_percent: int, floor: float):
     """A function from one tile pair of a cluster to edges that connect all texts linked within it."""
-    floor = least_percent / 100 - ESTIMATE_SLACK
 
     def links(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        signatures = _signatures(table)
         sets = [shingle_set(text) for text in table["text"].to_pylist()]
         sizes = np.array([len(x) for x in sets])
-        found = []
-        rest = np.arange(len(ids))
-        reached: list[int] = []
-        while len(rest):
-            if reached:
-                this = reached.pop()
-            else:
-                this, rest = rest[0], rest[1:]
-            near = rest[estimate(signatures[this], signatures[rest]) >= floor]
-            near = near[100 * np.minimum(sizes[near], sizes[this]) >= least_percent * np.maximum(sizes[near], sizes[this])]
-            linked = []
-            for other in near:
-                small, large = sorted((sets[this], sets[other]), key=len)
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                shared = np.count_nonzero(large[at] == small)
-                if 100 * shared >= least_percent * (len(small) + len(large) - shared):
-                    linked.append(other)
-            found += [(ids[this], ids[other]) for other in linked]
-            reached += linked
-            rest = np.setdiff1d(rest, linked, assume_unique=True)
-        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+
+        def linked(this: int, rest: np.ndarray) -> np.ndarray:
+            met = estimate(signatures[this], signatures[rest]) >= floor
+            met &= 100 * np.minimum(sizes[rest], sizes[this]) >= least_percent * np.maximum(sizes[rest], sizes[this])
+            for at in np.flatnonzero(met):
+                small, large = sorted((sets[this], sets[rest[at]]), key=len)
+                place = np.minimum(np.searchsorted(large, small), len(large) - 1)
+                shared = np.count_nonzero(large[place] == small)
+                met[at] = 100 * shared >= least_percent * (len(small) + len(large) - shared)
+            return met
+
+        return _connect(table["id"].to_numpy(), linked)
 
     return links
 
 
+def candidate_clusters(sketches: DataFrame, floor: float) -> DataFrame:
+    """Clusters of texts that share a band and have an estimated similarity of at least ``floor``.
+
+    ``sketches`` has ``id``, ``bands`` and ``signature``.  Returns ``node`` and
+    ``component`` for the members of clusters of two texts or more.
+    """
+    keys = sketches.select("id", F.explode("bands").alias("band"))
+    crowded = (
+        keys.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+        .select("band", F.ceil(F.col("texts") / TILE_SIGNATURES).cast("int").alias("tiles"))
+    )
+    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    likely = (
+        keys.join(crowded, "band").select("id", "band", F.explode(tile_pairs(tile, F.col("tiles"), within=False)).alias("pair"))
+        .join(sketches.select("id", "signature"), "id")
+        .groupBy("band", "pair").applyInArrow(_likely_links(floor), "src long, dst long")
+    )
+    clusters = connected_components(likely)
+    return clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
+
+
 def near_copy_groups(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
 
@@ -150,12 +198,8 @@ def near_copy_groups(docs: DataFrame, least_percent: int = 80) -> DataFrame:
         .filter(F.col("id") == F.coalesce("first", "id"))
     )
 
-    keys = firsts.select("id", F.explode("bands").alias("band"))
-    crowded = keys.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("last")).filter("least < last")
-    clusters = connected_components(
-        keys.join(crowded, "band").select(F.col("id").alias("src"), F.col("least").alias("dst"))
-    )
-    clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
+    floor = least_percent / 100 - ESTIMATE_SLACK
+    clusters = candidate_clusters(firsts, floor)
     members = clusters.join(firsts.select(F.col("id").alias("node"), "n_shingles", "signature"), "node")
     tiles = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
@@ -164,7 +208,7 @@ def near_copy_groups(docs: DataFrame, least_percent: int = 80) -> DataFrame:
     searched = spread.join(texts.withColumnRenamed("id", "node"), "node")
     found = (
         searched.select("component", "pair", F.col("node").alias("id"), "signature", "text")
-        .groupBy("component", "pair").applyInArrow(_links(least_percent), "src long, dst long")
+        .groupBy("component", "pair").applyInArrow(_links(least_percent, floor), "src long, dst long")
     )
     groups = connected_components(found)
 

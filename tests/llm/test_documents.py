@@ -70,6 +70,16 @@ def test_estimated_similarity_is_close():
         assert near_copies.estimate(packed[0], packed[1][None])[0] == pytest.approx(shared / (4000 - shared), abs=0.2)
 
 
+def test_shared_boilerplate_makes_no_candidates(spark):
+    rng = random.Random(8)
+    boilerplate = " ".join(f"b{i}" for i in range(140))
+    texts = [(i, f"{boilerplate} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(160))) for i in range(300)]
+    texts.append((300, texts[7][1] + " more"))
+    docs = spark.createDataFrame(texts, "id long, text string")
+    sketches = docs.select("id", near_copies.pandas_udf(near_copies.sketch, near_copies.SKETCH)(docs.text.cast("binary")).alias("s")).select("id", "s.*")
+    assert {tuple(r) for r in near_copies.candidate_clusters(sketches, 0.6).collect()} == {(7, 7), (300, 7)}
+
+
 def test_repeats(docs):
     rows = {r.doc_id: split(r.text) for r in docs.collect()}
     first = {}
