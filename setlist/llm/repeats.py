@@ -33,7 +33,6 @@ from setlist.llm.membership import split_by_id
 from setlist.llm.words import RunHashes, word_hashes
 
 SEED_WORDS = 24
-PLACES = 1 << 31  # more than any text has words
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -98,20 +97,20 @@ def _known_blocks(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
         "id", F.inline(F.arrays_zip("b.first", "b.last", "b.seed", "b.block")).alias("first", "last", "seed", "block")
     )
 
-    # A number orders by id, then place; unlike a struct, its minimum is found by hashing.
-    place = F.col("id").cast("decimal(20, 0)") * F.lit(PLACES) + F.col("first")
-    least = parts.groupBy("seed", "block").agg(F.min("id").alias("id"), F.min(place).alias("place"), F.max("id").alias("latest"))
-    index = least.select("seed", "block", F.struct("id", F.pmod("place", F.lit(PLACES)).cast("int").alias("first")).alias("owner"), "latest")
+    # Any place in the least document will do, and finding one needs no sorting.
+    index = parts.groupBy("seed", "block").agg(
+        F.min("id").alias("owner"), F.min_by("first", "id").alias("place"), F.max("id").alias("latest")
+    )
     seeds = (
         index.groupBy("seed")
-        .agg(F.min("owner.id").alias("seed_owner"), F.max("latest").alias("seed_latest"), F.count(F.lit(1)).alias("blocks"))
+        .agg(F.min("owner").alias("seed_owner"), F.max("latest").alias("seed_latest"), F.count(F.lit(1)).alias("blocks"))
         .filter("seed_owner < seed_latest").select("seed", "blocks")
     )
-    shared = index.join(seeds, "seed").select("seed", "block", "owner", "blocks")
+    shared = index.join(seeds, "seed").select("seed", "block", "owner", "place", "blocks")
     return texts, (
         parts.join(shared, ["seed", "block"])
-        .filter((F.col("owner.id") < F.col("id")) | (F.col("blocks") > 1))
-        .select("id", "first", "last", "seed", "owner", (F.col("owner.id") < F.col("id")).alias("known"))
+        .filter((F.col("owner") < F.col("id")) | (F.col("blocks") > 1))
+        .select("id", "first", "last", "seed", "owner", "place", (F.col("owner") < F.col("id")).alias("known"))
         .checkpoint()
     )
 
@@ -119,11 +118,11 @@ def _known_blocks(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
 def _factors(blocks: DataFrame, window: int) -> DataFrame:
     """Join known blocks that follow each other both in the document and in the same reference."""
     order = Window.partitionBy("id").orderBy("first")
-    shift = F.col("owner.first") - F.col("first")
-    goes_on = (F.lag("last").over(order) + 1 == F.col("first")) & (F.lag("owner.id").over(order) == F.col("owner.id")) & (F.lag(shift).over(order) == shift)
+    shift = F.col("place") - F.col("first")
+    goes_on = (F.lag("last").over(order) + 1 == F.col("first")) & (F.lag("owner").over(order) == F.col("owner")) & (F.lag(shift).over(order) == shift)
     numbered = blocks.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("factor", F.sum("starts").over(order))
     return numbered.groupBy("id", "factor").agg(
-        F.min("first").alias("start"), (F.max("last") + window).alias("end"), F.min("owner.id").alias("source_id"), F.min("owner.first").alias("source_start")
+        F.min("first").alias("start"), (F.max("last") + window).alias("end"), F.min("owner").alias("source_id"), F.min("place").alias("source_start")
     ).drop("factor")
 
 
