@@ -93,11 +93,25 @@ def normalize_title(titles: pd.Series) -> pd.Series:
     return titles.map(normalize_title_text, na_action="ignore")
 
 
-# Words that mark a bracketed or dashed part of a title as a version tag or a credit.
-_TAG_WORDS = (
-    r"ver|version|remix|mix|edit|rework|reworked|re:worked|remake|live|acoustic|inst|instrumental|cover|demo"
-    r"|sped up|slowed|remaster|remastered|feat|ft|with"
+# Words that end the name of a version, such as "2011 Remaster" or "Japanese Ver."
+_VERSION_WORDS = (
+    r"ver|version|remix|mix|edit|rework|reworked|re:worked|remake|acoustic|inst|instrumental|cover|demo"
+    r"|sped up|slowed|remaster|remastered"
 )
+# After "with", these go on with the song's name; anything else is taken for an artist.
+_NOT_ARTISTS = r"me|you|us|him|her|them|it|my|your|our|his|their|this|that|a|an|the|no|or|out|love"
+
+
+def _tag_pattern(char: str) -> str:
+    """Matches a whole part of a title that is a version tag or a credit; ``char`` matches one character of it."""
+    end = r"(?![\p{L}\p{N}])"
+    return (
+        rf"\s*(?:(?:{char}*(?<![\p{{L}}\p{{N}}]))?(?:{_VERSION_WORDS})\.?(?:\s+[0-9]{{4}})?"
+        rf"|(?:sped up|slowed)\s*[+&]{char}*"
+        rf"|live(?:\s+(?:at|in|from|on|session|sessions|performance|[0-9]){end}{char}*)?"
+        rf"|(?:feat|ft){end}{char}*"
+        rf"|with\s+(?!(?:{_NOT_ARTISTS}){end}){char}+)\s*"
+    )
 
 
 def song_key(title: Column) -> Column:
@@ -106,12 +120,13 @@ def song_key(title: Column) -> Column:
     Drops bracketed parts and `` - suffix`` parts that are version tags or
     credits, and trailing ``feat.``/``ft.`` credits, then applies
     :func:`normalize_title` and turns punctuation and symbols into single
-    spaces.  Other brackets and suffixes belong to the name.  A title that
-    would leave nothing keeps its normalised form.
+    spaces.  Other brackets and suffixes belong to the name: "Home (Where We
+    Live)" and "Stay (With Me)" are songs of their own.  A title that would
+    leave nothing keeps its normalised form.
     """
-    tag = rf"(?<![\p{{L}}\p{{N}}])(?:{_TAG_WORDS})(?![\p{{L}}\p{{N}}])"
-    t = F.regexp_replace(title, rf"(?iU)[(\[][^)\]]*{tag}[^)\]]*[)\]]", " ")
-    t = F.regexp_replace(t, rf"(?isU)\s[-–—~]\s(?:(?!\s[-–—~]\s).)*{tag}.*\z", " ")
+    dash = r"\s[-–—~]\s"
+    t = F.regexp_replace(title, rf"(?iU)[(\[]{_tag_pattern(r'[^)\]]')}[)\]]", " ")
+    t = F.regexp_replace(t, rf"(?isU){dash}{_tag_pattern(f'(?:(?!{dash}).)')}(?={dash}|\z)", " ")
     t = F.regexp_replace(t, r"(?isU)(^|\s)(feat|ft)\.?\s.*\z", " ")
     key = F.trim(F.regexp_replace(normalize_title(t), r"(?U)[\p{P}\p{S}\s]+", " "))
     return F.when(key == "", normalize_title(title)).otherwise(key)

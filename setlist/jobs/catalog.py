@@ -12,7 +12,7 @@ from setlist import schemas, workspace
 from setlist.functions import dates, metrics
 from setlist.jobs import inputs, refresh
 from setlist.operators import filters, ranking
-from setlist.plans import analyses, catalog, cleaning, history
+from setlist.plans import albums, analyses, catalog, changes, cleaning, history, songs
 from setlist.sources import csv, responses
 from setlist.streaming.sinks import committed_versions, file_status
 
@@ -169,6 +169,33 @@ def save_catalog(spark: SparkSession, tables_dir: str, path: str | None = None,
     return out
 
 
+def build_song_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per song of the raw catalog; both the songs and which track belongs to which are written as tables."""
+    out = workspace.job_dir(spark, "song_catalog")
+    raw = inputs.raw_catalog_once(spark, tables_dir)
+    membership = workspace.write_table(songs.song_membership(raw), f"{out}/membership")
+    return workspace.write_table(songs.song_catalog(raw, membership), f"{out}/songs")
+
+
+def build_album_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per album that listings or track details name, written as a table."""
+    listed = responses.scan_album_pages(inputs.table(spark, tables_dir, "album_pages"), drop_repeats=False)
+    detailed = inputs.track_details_flat(spark, tables_dir, drop_repeats=False)
+    return workspace.write_table(albums.album_catalog(listed, detailed), workspace.job_dir(spark, "album_catalog"))
+
+
+def catalog_change_feed(spark: SparkSession, tables_dir: str, since: str = "2025-05-16T00:00:00Z") -> DataFrame:
+    """Tracks that responses fetched from ``since`` on added to, removed from or changed in the raw catalog, written as a table.
+
+    Both states take each track's last fetched details.
+    """
+    saved = [inputs.table(spark, tables_dir, name) for name in ("album_pages", "album_track_pages", "track_details")]
+    before = [table.filter(F.col("fetched_at") < F.lit(since).cast("timestamp")) for table in saved]
+    roster = inputs.table(spark, tables_dir, "roster")
+    old, new = (catalog.build_raw_catalog(roster, *tables, latest_details=True) for tables in (before, saved))
+    return workspace.write_table(changes.catalog_changes(old, new), workspace.job_dir(spark, "catalog_changes"))
+
+
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of counts reconciling the cleaning."""
     raw = inputs.raw_catalog_once(spark, tables_dir)

@@ -102,14 +102,15 @@ DETAIL_COLUMNS = [
 ]
 
 
-def track_detail_lookup(details: DataFrame) -> DataFrame:
+def track_detail_lookup(details: DataFrame, latest: bool = False) -> DataFrame:
     """One detail record per track id: the entry from the least batch, then least position.
 
+    With ``latest`` it is the last fetched one, of several the last of the greatest batch.
     ``details`` is the flat output of :func:`setlist.sources.responses.scan_track_details`.
     """
     valid = filters.filter_valid_track_id(details)
-    first = keep_first(valid, ["track_id"], asc("batch_no", "entry_pos"))
-    return first.select(*DETAIL_COLUMNS)
+    order = [F.desc(c) for c in ("fetched_at", "batch_no", "entry_pos")] if latest else asc("batch_no", "entry_pos")
+    return keep_first(valid, ["track_id"], order).select(*DETAIL_COLUMNS)
 
 
 def join_track_details(track_ids: DataFrame, lookup: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -175,9 +176,11 @@ def build_raw_catalog(
     market: str = filters.DEFAULT_MARKET,
     start: int = filters.YEAR_START,
     end: int = filters.YEAR_END,
+    latest_details: bool = False,
 ) -> DataFrame:
     """The 18-column raw catalog, one row per track id (lazy; nothing runs until an action).
 
+    Details are those of a track's first batch, or with ``latest_details`` the last fetched.
     Exact repeated responses need no separate pass: every keep-first step is
     idempotent under copies.
     """
@@ -186,7 +189,7 @@ def build_raw_catalog(
     label = ["artist"]
     pairs = build_pairs(albums, album_track_pages, label)
     track_ids = dedup_artist_track_ids(pairs, label)
-    lookup = track_detail_lookup(responses.scan_track_details(track_details, drop_repeats=False))
+    lookup = track_detail_lookup(responses.scan_track_details(track_details, drop_repeats=False), latest_details)
     detailed = join_track_details(track_ids, lookup, label).filter(dates.in_year_range("release_date", start, end))
     owned = dedup_track_id(detailed)
     year = dates.release_year("release_date")
