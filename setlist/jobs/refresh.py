@@ -1,10 +1,16 @@
 """Incremental refresh of the raw catalog from newly fetched responses.
 
-State and catalog live in versioned folders ``v=<n>`` under one root; a
-version is only read once fully written, so a refresh that dies part-way is
-simply run again.  Each version records the response files it has used, and up
-to which fetch time.  A refresh reads the rest of those files and all rows of
-new files, so a response counts however late it arrives.
+Catalogs live in versioned folders ``v=<n>`` under one root; a version is only
+read once fully written, so a refresh that dies part-way is simply run again.
+Each version records the response files it has used, and up to which fetch
+time.  A refresh reads the rest of those files and all rows of new files, so a
+response counts however late it arrives.
+
+All versions share one ``state``, to which each adds its new rows.  Rows left
+there by a refresh that died do no harm: the next one reads their responses
+again, and state is a set.  State and catalogs are saved clustered by the ids
+they are joined on, in as many parts as ``_committed`` tells, so that a refresh
+need not shuffle them again.
 """
 
 from __future__ import annotations
@@ -21,20 +27,31 @@ from setlist.streaming.sinks import committed_versions
 DEFAULT_CUTOFF = "2025-05-16T00:00:00Z"
 RESPONSES = ("album_pages", "album_track_pages", "track_details")
 _USED = "name string, file string, cutoff string"
+_COMMITTED = "parts int"
 
 
-def _save_state(base: str, state: inc.CatalogState) -> inc.CatalogState:
-    """Write the state tables under ``base`` and return them read back, so later steps reuse them."""
-    return inc.CatalogState(*[workspace.write_table(df, f"{base}/{name}") for name, df in state.tables().items()])
+def _add_state(base: str, state: inc.CatalogState, parts: int) -> inc.CatalogState:
+    """Add to the state tables under ``base`` and return them read back, so later steps reuse them."""
+    return inc.CatalogState(*[
+        workspace.append_clustered(df, f"{base}/{name}", state.KEYS[name], parts) for name, df in state.tables().items()
+    ])
 
 
-def _save(spark: SparkSession, base: str, catalog: DataFrame, roster: DataFrame, used: list[tuple]) -> DataFrame:
+def _save(
+    spark: SparkSession, base: str, catalog: DataFrame, roster: DataFrame, used: list[tuple], parts: int
+) -> DataFrame:
     """Write a version's catalog, its roster and the files it used; ``_committed`` comes last."""
-    saved = workspace.write_table(catalog, f"{base}/catalog")
+    workspace.append_clustered(catalog, f"{base}/catalog", "track_id", parts)
     workspace.write_table(roster, f"{base}/roster")
     workspace.write_table(spark.createDataFrame(used, _USED), f"{base}/used")
-    workspace.write_table(spark.createDataFrame([], "x int"), f"{base}/_committed")
-    return saved
+    workspace.write_table(spark.createDataFrame([(parts,)], _COMMITTED), f"{base}/_committed")
+    return _catalog(spark, base)
+
+
+def _catalog(spark: SparkSession, base: str) -> DataFrame:
+    """A version's catalog for callers: read as plain files, since grouping a union of clustered tables can
+    leave a key twice."""
+    return spark.read.schema(schemas.TRACKS_RAW).parquet(f"{base}/catalog")
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -64,31 +81,32 @@ def first_build(spark: SparkSession, tables_dir: str, root: str, cutoff: str = D
     roster = inputs.table(spark, tables_dir, "roster")
     used = [entry for name in RESPONSES for entry in _files(spark, tables_dir, name, cutoff)]
     parts = [inc.before(inputs.table(spark, tables_dir, name), cutoff) for name in RESPONSES]
-    state = _save_state(f"{root}/v=0/state", inc.reduce_responses(*parts))
-    return _save(spark, f"{root}/v=0", inc.catalog_from_state(state, roster), roster, used)
+    count = workspace.cluster_count(spark)
+    state = _add_state(f"{root}/state", inc.reduce_responses(*parts), count)
+    return _save(spark, f"{root}/v=0", inc.catalog_from_state(state, roster), roster, used, count)
 
 
 def resume(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Fold all responses not used so far into state and catalog, for the roster as it is now."""
     version = max(_versions(spark, root))
     old, base = f"{root}/v={version}", f"{root}/v={max(committed_versions(spark, root, marker='')) + 1}"
-    old_catalog = spark.read.schema(schemas.TRACKS_RAW).parquet(f"{old}/catalog")
-    state = inc.CatalogState(*[spark.read.parquet(f"{old}/state/{n}") for n in ("albums", "entries", "details")])
+    count = spark.read.schema(_COMMITTED).parquet(f"{old}/_committed").first().parts
+    old_catalog = workspace.read_clustered(spark, f"{old}/catalog", schemas.TRACKS_RAW, "track_id", count)
     used = [tuple(row) for row in spark.read.schema(_USED).parquet(f"{old}/used").collect()]
     roster, old_roster = inputs.table(spark, tables_dir, "roster"), spark.read.parquet(f"{old}/roster")
     same_roster = roster.exceptAll(old_roster).isEmpty() and old_roster.exceptAll(roster).isEmpty()
     now_used = [entry for name in RESPONSES for entry in _files(spark, tables_dir, name, None)]
     unread = {name: _unread(spark, tables_dir, name, used) for name in RESPONSES}
     if same_roster and all(rows is None for rows in unread.values()):
-        return old_catalog
+        return _catalog(spark, old)
     parts = [spark.createDataFrame([], schemas.TABLES[name]) if rows is None else rows for name, rows in unread.items()]
-    new_state = _save_state(f"{base}/new", inc.reduce_responses(*parts))
-    merged = _save_state(f"{base}/state", inc.merge_state(state, new_state))
+    new_state = _add_state(f"{base}/new", inc.reduce_responses(*parts), count)
+    merged = inc.merge_state(_add_state(f"{root}/state", new_state, count))
     if not same_roster:
-        return _save(spark, base, inc.catalog_from_state(merged, roster), roster, now_used)
-    affected = workspace.write_table(inc.affected_tracks(merged, new_state), f"{base}/affected")
+        return _save(spark, base, inc.catalog_from_state(merged, roster), roster, now_used, count)
+    affected = workspace.append_clustered(inc.affected_tracks(merged, new_state), f"{base}/affected", "track_id", count)
     recomputed = inc.catalog_from_state(merged, roster, only_tracks=affected)
-    return _save(spark, base, inc.upsert_catalog(old_catalog, recomputed, affected), roster, now_used)
+    return _save(spark, base, inc.upsert_catalog(old_catalog, recomputed, affected), roster, now_used, count)
 
 
 def incremental_catalog_refresh(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -3,11 +3,11 @@
 import datetime as dt
 
 from compare import assert_same, duck, scale_dir
-from setlist import schemas
+from setlist import schemas, workspace
 from setlist.jobs import catalog as catalog_job
 from setlist.jobs import catalog_sql, refresh
 from setlist.operators.graph import connected_components
-from setlist.plans import crawl
+from setlist.plans import crawl, incremental
 
 
 def brute_components(artists, albums_by_artist):
@@ -129,6 +129,35 @@ def test_refresh_takes_late_responses_and_new_artists(spark, scratch):
     assert sorted(map(tuple, refresh.resume(spark, tables, root).collect())) == resumed
 
 
+def test_refresh_shuffles_no_saved_rows(spark, scratch):
+    # Made-up crawl: a track's first details are fetched again after the first build.
+    early, late = dt.datetime(2025, 5, 10), dt.datetime(2025, 5, 20)
+    tables, root = f"{scratch}/tables", f"{scratch}/refresh's"
+    write_tables(
+        spark, tables, roster=[("A", "Artist A", 1), ("B", "Artist B", 0)],
+        pages=[("A", "KR", 0, early, [item("X")]), ("B", "KR", 0, late, [item("X")])],
+        track_pages=[("X", "A", 0, early, [(f"T{i}", "t", 1, i) for i in range(50)]), ("X", "B", 0, late, [("U", "u", 1, 1)])],
+        details=[(5, "A", early, [track(f"T{i}", "old", "X") for i in range(50)]), (3, "B", late, [track("T7", "new", "X"), track("U", "u", "X")])],
+    )
+    first = refresh.first_build(spark, tables, root, cutoff="2025-05-15T00:00:00Z")
+    assert first.exceptAll(refresh.first_build(spark, tables, f"{root}-2", cutoff="2025-05-15T00:00:00Z")).isEmpty()
+    parts, usual = workspace.cluster_count(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")  # a later session may deal rows into other parts
+    try:
+        resumed = sorted(map(tuple, refresh.resume(spark, tables, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len(resumed) == 51 and resumed == sorted(map(tuple, catalog_job.build_raw_catalog(spark, tables).collect()))
+    saved = incremental.CatalogState(*[
+        workspace.read_clustered(spark, f"{root}/state/{name}", spark.read.parquet(f"{root}/state/{name}").schema, key, parts)
+        for name, key in incremental.CatalogState.KEYS.items()
+    ])
+    for name, rows in incremental.merge_state(saved).tables().items():
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString(), name
+        assert rows.count() == {"albums": 2, "entries": 51, "details": 51}[name]
+    assert saved.details.count() == 52  # the refresh added its two records and wrote no others again
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5), (None, 3)], "src long, dst long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
